@@ -148,7 +148,17 @@ def evaluate_trips(
     record_prefix: str = DEFAULT_RECORD_PREFIX,
 ) -> DataFrame:
     """Every raw row with ids, derived fields, zone labels, all 16 rule flags and joined codes."""
-    flagged = with_zone_labels(flag_exact_duplicates(numbered), zones)
+    return evaluate_flagged(flag_exact_duplicates(numbered), zones, period, record_prefix)
+
+
+def evaluate_flagged(
+    numbered_flagged: DataFrame,
+    zones: DataFrame,
+    period: Period = DEFAULT_PERIOD,
+    record_prefix: str = DEFAULT_RECORD_PREFIX,
+) -> DataFrame:
+    """``evaluate_trips`` for rows whose ``exact_duplicate`` flag is already known (e.g. from a stream's state)."""
+    flagged = with_zone_labels(numbered_flagged, zones)
     rejects = reject_rule_columns(period)
     warnings = warning_rule_columns()
     evaluated = flagged.select(

@@ -405,3 +405,15 @@ def alert_evidence_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(_sparse_run(spark, base_dir)["paths"]["audit_receipts"])
+
+
+def threshold_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    from peerwatch.plans.calibration import threshold_calibration as calibrate
+
+    return calibrate(spark, inputs.silver(spark, base_dir), read_table(spark, base_dir, "threshold_profiles"))
+
+
+def prepare_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
+    from peerwatch.plans.rerun import prepare_rerun as rerun
+
+    return rerun(spark, prepare_inputs(base_dir))

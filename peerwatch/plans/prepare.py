@@ -25,6 +25,10 @@ from peerwatch.sources.tables import read_zone_csv, with_source_row_number
 JOB = "prepare"
 
 
+class StoppedRun(RuntimeError):
+    """Raised by a run asked to stop part way (used to show that restarts are safe)."""
+
+
 @dataclass(frozen=True)
 class PrepareInputs:
     trips_path: str
@@ -33,9 +37,17 @@ class PrepareInputs:
     record_prefix: str = DEFAULT_RECORD_PREFIX
     zones_format: str = "parquet"
     expected_zone_rows: int = ZONE_LOOKUP_SIZE
+    namespace: str = ""
 
     def identity(self) -> tuple[str, ...]:
-        return (self.trips_path, self.zones_path, self.period.start_text, self.period.end_text, self.record_prefix)
+        return (
+            self.trips_path,
+            self.zones_path,
+            self.period.start_text,
+            self.period.end_text,
+            self.record_prefix,
+            self.namespace,
+        )
 
     def datasets(self) -> dict[str, str]:
         return {"trip_records": self.trips_path, "taxi_zones": self.zones_path}
@@ -63,7 +75,7 @@ def verify_manifest(spark: SparkSession, root: str, inputs: PrepareInputs, run_d
     return "preserved", drift
 
 
-def run_preparation(spark: SparkSession, inputs: PrepareInputs) -> dict:
+def run_preparation(spark: SparkSession, inputs: PrepareInputs, stop_after: str | None = None) -> dict:
     """Run the whole preparation job and return its report."""
     root = runs.inputs_root(spark, *inputs.identity())
     raw_plain = spark.read.parquet(inputs.trips_path)
@@ -80,6 +92,8 @@ def run_preparation(spark: SparkSession, inputs: PrepareInputs) -> dict:
     )
     try:
         silver_path = sinks.write_table(Q.silver_rows(evaluated), f"{run_dir}/silver", ["source_row_number"])
+        if stop_after == "silver":
+            raise StoppedRun(f"stopped after writing {silver_path}")
         quarantine_path = sinks.write_table(
             Q.quarantine_rows(evaluated), f"{run_dir}/quarantine", ["source_row_number"]
         )
