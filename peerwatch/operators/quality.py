@@ -28,8 +28,15 @@ from peerwatch.presets import (
     Period,
 )
 
-PICKUP = F.col("tpep_pickup_datetime")
-DROPOFF = F.col("tpep_dropoff_datetime")
+
+
+def _pickup() -> Column:
+    return F.col("tpep_pickup_datetime")
+
+
+def _dropoff() -> Column:
+    return F.col("tpep_dropoff_datetime")
+
 LABELS = ["borough", "zone", "service_zone"]
 
 
@@ -110,8 +117,8 @@ def reject_rule_columns(period: Period) -> dict[str, Column]:
     pax = F.col("passenger_count")
     return {
         "required_field_missing": _any([F.col(c).isNull() for c in REQUIRED_COLUMNS]),
-        "pickup_outside_month": F.coalesce((PICKUP < start) | (PICKUP >= end), F.lit(False)),
-        "dropoff_before_pickup": F.coalesce(DROPOFF < PICKUP, F.lit(False)),
+        "pickup_outside_month": F.coalesce((_pickup() < start) | (_pickup() >= end), F.lit(False)),
+        "dropoff_before_pickup": F.coalesce(_dropoff() < _pickup(), F.lit(False)),
         "unknown_pickup_zone": F.col("PULocationID").isNotNull() & F.col("_pickup_location").isNull(),
         "unknown_dropoff_zone": F.col("DOLocationID").isNotNull() & F.col("_dropoff_location").isNull(),
         "invalid_trip_distance": F.coalesce((dist < 0) | is_nonfinite(dist), F.lit(False)),
@@ -126,8 +133,8 @@ def warning_rule_columns() -> dict[str, Column]:
     dist = F.col("trip_distance")
     return {
         "passenger_count_missing": F.col("passenger_count").isNull(),
-        "zero_duration": F.coalesce(DROPOFF == PICKUP, F.lit(False)),
-        "duration_over_24h": F.coalesce(DROPOFF - PICKUP > F.expr("INTERVAL '24' HOUR"), F.lit(False)),
+        "zero_duration": F.coalesce(_dropoff() == _pickup(), F.lit(False)),
+        "duration_over_24h": F.coalesce(_dropoff() - _pickup() > F.expr("INTERVAL '24' HOUR"), F.lit(False)),
         "zero_trip_distance": dist == 0,
         "trip_distance_over_200": dist > 200,
         "negative_fare_amount": F.col("fare_amount") < 0,
@@ -165,8 +172,8 @@ def evaluate_flagged(
         F.concat(F.lit(record_prefix), F.format_string("%07d", F.col("source_row_number"))).alias("record_id"),
         "source_row_number",
         *RAW_COLUMNS,
-        F.to_date(PICKUP).alias("pickup_date"),
-        whole_seconds_between(PICKUP, DROPOFF).alias("trip_duration_seconds"),
+        F.to_date(_pickup()).alias("pickup_date"),
+        whole_seconds_between(_pickup(), _dropoff()).alias("trip_duration_seconds"),
         F.col("passenger_count").isNotNull().alias("passenger_count_known"),
         *[f"pickup_{x}" for x in LABELS],
         *[f"dropoff_{x}" for x in LABELS],
@@ -242,14 +249,14 @@ def source_profile(raw: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame
     start, end = ntz(period.start_text), ntz(period.end_text)
     return raw.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.min(PICKUP).alias("min_pickup"),
-        F.max(PICKUP).alias("max_pickup"),
-        F.min(DROPOFF).alias("min_dropoff"),
-        F.max(DROPOFF).alias("max_dropoff"),
-        F.count_if((PICKUP >= start) & (PICKUP < end)).alias("rows_in_period"),
-        F.count_if(PICKUP < start).alias("rows_before_period"),
-        F.count_if(PICKUP >= end).alias("rows_after_period"),
-        F.count_if(PICKUP.isNull()).alias("rows_without_pickup"),
+        F.min(_pickup()).alias("min_pickup"),
+        F.max(_pickup()).alias("max_pickup"),
+        F.min(_dropoff()).alias("min_dropoff"),
+        F.max(_dropoff()).alias("max_dropoff"),
+        F.count_if((_pickup() >= start) & (_pickup() < end)).alias("rows_in_period"),
+        F.count_if(_pickup() < start).alias("rows_before_period"),
+        F.count_if(_pickup() >= end).alias("rows_after_period"),
+        F.count_if(_pickup().isNull()).alias("rows_without_pickup"),
     )
 
 

@@ -1,7 +1,9 @@
 """DuckDB SQL that states independently what some queries return, used by the test suite.
 
 Each file in ``sql/`` is named after the query it checks and reads the tables as views named like
-the tables (``trip_records``, ``taxi_zones``, ...). Raw rows are numbered in file order.
+the tables (``trip_records``, ``taxi_zones``, ...); raw rows are numbered in scan order. Files that
+start with a comma continue the shared ``_evaluated_prelude.sql``, which defines the evaluated
+rows and Silver.
 """
 
 from __future__ import annotations
@@ -12,4 +14,12 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    prelude = (SQL_DIR / "_evaluated_prelude.sql").read_text()
+    out = {}
+    for path in sorted(SQL_DIR.glob("*.sql")):
+        if path.name.startswith("_"):
+            continue
+        text = path.read_text()
+        uses_prelude = text.lstrip().startswith(",") or "FROM evaluated" in text or "FROM silver" in text
+        out[path.stem] = prelude + text if uses_prelude else text
+    return out

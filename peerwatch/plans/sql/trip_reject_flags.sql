@@ -1,0 +1,4 @@
+SELECT source_row_number, required_field_missing, pickup_outside_month, dropoff_before_pickup,
+  unknown_pickup_zone, unknown_dropoff_zone, invalid_trip_distance, invalid_passenger_count,
+  nonfinite_monetary_value, exact_duplicate, should_quarantine, quarantine_reasons
+FROM evaluated

@@ -1,0 +1,3 @@
+SELECT source_row_number, passenger_count_missing, zero_duration, duration_over_24h, zero_trip_distance,
+  trip_distance_over_200, negative_fare_amount, negative_total_amount, quality_warning_codes
+FROM evaluated
