@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerwatch.functions.columns import array_median_and_mad
+from peerwatch.functions.columns import array_median_and_mad, median_of_sorted, sorted_values
 
 PEERS = "_peers"
 
@@ -35,3 +35,16 @@ def peer_median_and_mad(field: str) -> tuple[Column, Column]:
 
 def peer_values(field: str) -> Column:
     return F.transform(F.col(PEERS), lambda p: p[field])
+
+
+def with_peer_median_and_mad(cells: DataFrame, field: str, median_col: str, mad_col: str) -> DataFrame:
+    """Add the peers' exact median and MAD of one field as columns, one projection per step.
+
+    Each step reads the previous step's column, so the sorted values are built once per row and
+    the median is not re-evaluated inside the deviation lambda.
+    """
+    values = f"_values_{field}"
+    cells = cells.withColumn(values, sorted_values(F.transform(F.col(PEERS), lambda p: p[field].cast("double"))))
+    cells = cells.withColumn(median_col, median_of_sorted(F.col(values)))
+    deviations = F.array_sort(F.transform(F.col(values), lambda v: F.abs(v - F.col(median_col))))
+    return cells.withColumn(mad_col, median_of_sorted(deviations)).drop(values)

@@ -11,8 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerwatch.functions.columns import array_median, array_sum, six_decimals
-from peerwatch.operators.baselines import PEERS, peer_count, peer_median_and_mad, with_peers
+from peerwatch.functions.columns import array_sum, median_of_sorted, six_decimals
+from peerwatch.operators.baselines import PEERS, peer_count, with_peer_median_and_mad, with_peers
 from peerwatch.operators.metrics import dense_zone_hour_grid
 from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, MAD_NORMAL_SCALE, DenseProfile, Period
 
@@ -111,8 +111,7 @@ def dense_cells(
     scored = cells.withColumn("baseline_periods", peer_count())
     floors = profile.scale_floors
     for value, base, score, floor_name in NUMERIC_METRICS:
-        med, mad = peer_median_and_mad(value)
-        scored = scored.withColumns({base: med, f"{base}_mad": mad})
+        scored = with_peer_median_and_mad(scored, value, base, f"{base}_mad")
         x = F.col(value).cast("double")
         scored = scored.withColumns(
             {
@@ -128,12 +127,16 @@ def dense_cells(
 def _with_payment_baselines(cells: DataFrame) -> DataFrame:
     """Peer median share per type (empty peers count 0), renormalized, then JS and TV per cell."""
     n_types = F.size("payment_types")
-    raw = F.transform(
+    # Peers' shares per type, each sorted once, then the medians read from those sorted arrays.
+    by_type = F.transform(
         F.sequence(F.lit(0), F.greatest(n_types - 1, F.lit(0))),
-        lambda i: array_median(F.transform(F.col(PEERS), lambda p: F.get(p["payment_shares"], i))),
+        lambda i: F.array_sort(F.transform(F.col(PEERS), lambda p: F.get(p["payment_shares"], i))),
     )
-    raw = F.when(n_types > 0, raw).otherwise(F.array().cast("array<double>"))
-    cells = cells.withColumn("baseline_raw_median_shares", raw)
+    cells = cells.withColumn("_peer_shares_by_type", F.when(n_types > 0, by_type))
+    raw = F.transform("_peer_shares_by_type", lambda a: median_of_sorted(a))
+    cells = cells.withColumn(
+        "baseline_raw_median_shares", F.coalesce(raw, F.array().cast("array<double>"))
+    ).drop("_peer_shares_by_type")
     total = array_sum(F.col("baseline_raw_median_shares"))
     cells = cells.withColumn(
         "baseline_payment_shares",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerwatch.functions.columns import epoch_micros, ntz
-from peerwatch.operators.baselines import PEERS, peer_count, peer_median_and_mad, with_peers
+from peerwatch.operators.baselines import PEERS, peer_count, with_peer_median_and_mad, with_peers
 from peerwatch.operators.dense import relative_deviation, robust_z
 from peerwatch.operators.metrics import hour_grid
 from peerwatch.operators.ranking import previous_max
@@ -59,7 +59,7 @@ def dropoff_zone_volume_alerts(
     grid = grid.withColumn("trip_count", F.coalesce("trip_count", F.lit(0)).cast("long"))
     cells = with_peers(grid, ["DOLocationID", "iso_weekday", "hour_of_day"], "service_date", ["trip_count"])
     cells = cells.where(F.size(PEERS) > 0)
-    med, mad = peer_median_and_mad("trip_count")
+    cells = with_peer_median_and_mad(cells, "trip_count", "baseline_trip_count", "baseline_trip_count_mad")
     x = F.col("trip_count").cast("double")
     scored = cells.select(
         "service_date",
@@ -67,8 +67,8 @@ def dropoff_zone_volume_alerts(
         "DOLocationID",
         "trip_count",
         peer_count().alias("baseline_periods"),
-        med.alias("baseline_trip_count"),
-        mad.alias("baseline_trip_count_mad"),
+        "baseline_trip_count",
+        "baseline_trip_count_mad",
     ).withColumns(
         {
             "robust_z": robust_z(x, F.col("baseline_trip_count"), F.col("baseline_trip_count_mad"), profile.scale_floors.trip_volume),
