@@ -125,57 +125,96 @@ def dense_numeric_candidates(cells: DataFrame, profile: DenseProfile = DENSE_DEF
     ).where(F.coalesce(F.col("_eligible"), F.lit(False)))
 
 
-def dense_numeric_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
+def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
+    """All five dense signals, one row per (cell, metric), from a single pass over the cells.
+
+    The four numeric arms and the payment arm are unpivoted together with ``inline``, so the cell
+    table is read once (a union of two branches would compute it twice).
+    """
     p = profile
-    hits = dense_numeric_candidates(cells, p).where(
-        _passes(F.col("robust_z"), p.robust_z_threshold)
-        & F.coalesce(F.abs("relative_deviation") >= F.col("relative_threshold"), F.lit(False))
-    )
-    high = (F.abs("robust_z") >= 10) | (F.abs("relative_deviation") >= 2)
-    return hits.select(
-        dense_alert_id(F.col("metric_name"), F.col("service_date"), F.col("PULocationID"), F.col("hour_of_day")).alias(
-            "alert_id"
-        ),
-        "metric_name",
-        "service_date",
-        "iso_weekday",
-        "hour_of_day",
-        "PULocationID",
-        "pickup_borough",
-        "pickup_zone",
-        F.col("trip_count").alias("current_trip_count"),
-        "observed_value",
-        "baseline_value",
-        "baseline_mad",
-        "robust_z",
-        "relative_deviation",
-        F.lit(float(p.robust_z_threshold)).alias("score_threshold"),
-        "relative_threshold",
-        "baseline_periods",
-        F.when(F.col("observed_value") > F.col("baseline_value"), "high").otherwise("low").alias("direction"),
-        F.when(high, "high").otherwise("medium").alias("review_priority"),
-        F.lit(NUMERIC_EVIDENCE).alias("evidence_table"),
-        F.lit(NUMERIC_PROMPT).alias("investigation_prompt"),
-        F.lit(BOUNDARY).alias("interpretation_boundary"),
-    )
+    periods_ok = F.col("baseline_periods") >= p.minimum_baseline_periods
+    busy = F.col("trip_count") >= p.minimum_zone_hour_trips
 
+    def numeric_arm(metric, observed, base, score, rel_threshold, eligible):
+        z, rel = F.col(f"{score}_robust_z"), F.col(f"{score}_relative_deviation")
+        x, b = F.col(observed).cast("double"), F.col(base)
+        hit = periods_ok & eligible & (F.abs(z) >= p.robust_z_threshold) & (F.abs(rel) >= rel_threshold)
+        return F.struct(
+            F.lit(metric).alias("metric_name"),
+            x.alias("observed_value"),
+            b.alias("baseline_value"),
+            F.col(f"{base}_mad").alias("baseline_mad"),
+            z.alias("robust_z"),
+            rel.alias("relative_deviation"),
+            F.lit(float(p.robust_z_threshold)).alias("score_threshold"),
+            F.lit(float(rel_threshold)).alias("relative_threshold"),
+            F.when(x > b, "high").otherwise("low").alias("direction"),
+            F.when((F.abs(z) >= 10) | (F.abs(rel) >= 2), "high").otherwise("medium").alias("review_priority"),
+            F.lit(NUMERIC_EVIDENCE).alias("evidence_table"),
+            F.lit(NUMERIC_PROMPT).alias("investigation_prompt"),
+            F.coalesce(hit, F.lit(False)).alias("_hit"),
+        )
 
-def dense_payment_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
-    p = profile
-    gate = (
-        (F.col("baseline_periods") >= p.minimum_baseline_periods)
-        & (F.col("trip_count") >= p.minimum_zone_hour_trips)
+    js, tv = F.col("jensen_shannon_divergence"), F.col("total_variation_distance")
+    payment_hit = (
+        periods_ok
+        & busy
         & (F.col("baseline_trip_count") >= p.minimum_zone_hour_trips)
-        & (F.col("jensen_shannon_divergence") >= p.payment_js_threshold)
-        & (F.col("total_variation_distance") >= p.payment_tv_threshold)
+        & (js >= p.payment_js_threshold)
+        & (tv >= p.payment_tv_threshold)
     )
-    high = (F.col("jensen_shannon_divergence") >= 2 * p.payment_js_threshold) | (
-        F.col("total_variation_distance") >= min(0.70, 2 * p.payment_tv_threshold)
+    payment_high = (js >= 2 * p.payment_js_threshold) | (tv >= min(0.70, 2 * p.payment_tv_threshold))
+    payment_arm = F.struct(
+        F.lit("payment_method_distribution").alias("metric_name"),
+        js.alias("observed_value"),
+        F.lit(0.0).alias("baseline_value"),
+        F.lit(None).cast("double").alias("baseline_mad"),
+        F.lit(None).cast("double").alias("robust_z"),
+        tv.alias("relative_deviation"),
+        F.lit(float(p.payment_js_threshold)).alias("score_threshold"),
+        F.lit(float(p.payment_tv_threshold)).alias("relative_threshold"),
+        F.lit("changed").alias("direction"),
+        F.when(payment_high, "high").otherwise("medium").alias("review_priority"),
+        F.lit(PAYMENT_EVIDENCE).alias("evidence_table"),
+        F.lit(PAYMENT_PROMPT).alias("investigation_prompt"),
+        F.coalesce(payment_hit, F.lit(False)).alias("_hit"),
     )
-    metric = F.lit("payment_method_distribution")
-    return cells.where(F.coalesce(gate, F.lit(False))).select(
-        dense_alert_id(metric, F.col("service_date"), F.col("PULocationID"), F.col("hour_of_day")).alias("alert_id"),
-        metric.alias("metric_name"),
+    arms = F.array(
+        numeric_arm(
+            "trip_volume",
+            "trip_count",
+            "baseline_trip_count",
+            "trip_volume",
+            p.volume_relative_threshold,
+            busy | (F.col("baseline_trip_count") >= p.minimum_zone_hour_trips),
+        ),
+        numeric_arm(
+            "gross_fare_per_trip",
+            "gross_fare_per_trip",
+            "baseline_gross_fare_per_trip",
+            "gross_fare_per_trip",
+            p.gross_fare_relative_threshold,
+            busy,
+        ),
+        numeric_arm(
+            "median_trip_duration",
+            "median_trip_duration_seconds",
+            "baseline_median_trip_duration_seconds",
+            "median_duration",
+            p.duration_relative_threshold,
+            busy,
+        ),
+        numeric_arm(
+            "median_fare_per_mile",
+            "median_fare_per_mile",
+            "baseline_median_fare_per_mile",
+            "fare_per_mile",
+            p.fare_per_mile_relative_threshold,
+            busy & (F.col("fare_per_mile_trip_count") >= p.minimum_fare_per_mile_trips),
+        ),
+        payment_arm,
+    )
+    unpivoted = cells.select(
         "service_date",
         "iso_weekday",
         "hour_of_day",
@@ -183,27 +222,18 @@ def dense_payment_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT
         "pickup_borough",
         "pickup_zone",
         F.col("trip_count").alias("current_trip_count"),
-        F.col("jensen_shannon_divergence").alias("observed_value"),
-        F.lit(0.0).alias("baseline_value"),
-        F.lit(None).cast("double").alias("baseline_mad"),
-        F.lit(None).cast("double").alias("robust_z"),
-        F.col("total_variation_distance").alias("relative_deviation"),
-        F.lit(float(p.payment_js_threshold)).alias("score_threshold"),
-        F.lit(float(p.payment_tv_threshold)).alias("relative_threshold"),
         "baseline_periods",
-        F.lit("changed").alias("direction"),
-        F.when(high, "high").otherwise("medium").alias("review_priority"),
-        F.lit(PAYMENT_EVIDENCE).alias("evidence_table"),
-        F.lit(PAYMENT_PROMPT).alias("investigation_prompt"),
+        F.inline(arms),
+    ).where(F.col("_hit"))
+    return unpivoted.select(
+        dense_alert_id(F.col("metric_name"), F.col("service_date"), F.col("PULocationID"), F.col("hour_of_day")).alias(
+            "alert_id"
+        ),
+        *[c for c in ALERT_COLUMNS if c not in ("alert_id", "interpretation_boundary")],
         F.lit(BOUNDARY).alias("interpretation_boundary"),
     )
 
 
-def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
-    """All five dense signals, one row per (cell, metric)."""
-    return dense_numeric_alerts(cells, profile).unionByName(dense_payment_alerts(cells, profile))
-
-
 DENSE_QUEUE_COLUMNS = [
     "queue_rank",
     "alert_id",

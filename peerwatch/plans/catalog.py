@@ -156,8 +156,16 @@ def sparse_payment_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.sparse_payment_alerts(wide, M.sparse_zone_hour_metrics(silver), SPARSE_DEFAULT)
 
 
+def _sparse_queue(silver: DataFrame) -> DataFrame:
+    """Both sparse alert kinds from one Silver plan, so its shuffles are shared."""
+    zone_hours = M.sparse_zone_hour_metrics(silver)
+    numeric = A.sparse_numeric_alerts(S.sparse_peer_baselines(zone_hours), SPARSE_DEFAULT)
+    wide = S.sparse_payment_baselines_wide(M.sparse_payment_distribution(silver))
+    return A.sparse_review_queue(numeric, A.sparse_payment_alerts(wide, zone_hours, SPARSE_DEFAULT))
+
+
 def sparse_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.sparse_review_queue(sparse_numeric_alerts(spark, base_dir), sparse_payment_alerts(spark, base_dir))
+    return _sparse_queue(inputs.silver(spark, base_dir))
 
 
 def sparse_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -206,7 +214,9 @@ def incident_top_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    return E.profile_agreement(spark, dense_alerts(spark, base_dir), sparse_review_queue(spark, base_dir))
+    silver = inputs.silver(spark, base_dir)
+    dense = A.dense_alerts(D.dense_cells(silver, DEFAULT_PERIOD, DENSE_DEFAULT), DENSE_DEFAULT)
+    return E.profile_agreement(spark, dense, _sparse_queue(silver))
 
 
 def alert_budget_search(spark: SparkSession, base_dir: str) -> DataFrame:
