@@ -9,13 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from peerwatch.operators import alerts as A
+from peerwatch.operators import approx as X
 from peerwatch.operators import contracts as C
 from peerwatch.operators import dense as D
+from peerwatch.operators import episodes as EP
+from peerwatch.operators import evaluation as E
 from peerwatch.operators import metrics as M
 from peerwatch.operators import quality as Q
+from peerwatch.operators import review as R
 from peerwatch.operators import sparse as S
+from peerwatch.plans import detectors as J
 from peerwatch.plans import inputs
+from peerwatch.plans import prepare as P
 from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT
+from peerwatch.sources import fingerprints as FP
+from peerwatch.sources.tables import read_table, table_path
 
 # ------------------------------------------------------------------ contracts and preparation
 
@@ -178,11 +186,6 @@ def sparse_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ evaluation and drill-down
 
-from peerwatch.operators import approx as X  # noqa: E402
-from peerwatch.operators import episodes as EP  # noqa: E402
-from peerwatch.operators import evaluation as E  # noqa: E402
-from peerwatch.operators import review as R  # noqa: E402
-from peerwatch.sources.tables import read_table  # noqa: E402
 
 
 def score_cases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -279,10 +282,6 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs and written outputs
 
-from peerwatch.plans import detectors as J  # noqa: E402
-from peerwatch.plans import prepare as P  # noqa: E402
-from peerwatch.sources import fingerprints as FP  # noqa: E402
-from peerwatch.sources.tables import table_path  # noqa: E402
 
 
 def prepare_inputs(base_dir: str) -> P.PrepareInputs:
