@@ -1,0 +1,9 @@
+SELECT record_id, source_row_number, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+  trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+  mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee,
+  cbd_congestion_fee, pickup_date, trip_duration_seconds, passenger_count IS NOT NULL AS passenger_count_known,
+  pickup_borough, pickup_zone, pickup_service_zone, dropoff_borough, dropoff_zone, dropoff_service_zone,
+  quality_warning_codes, required_field_missing, pickup_outside_month, dropoff_before_pickup, unknown_pickup_zone,
+  unknown_dropoff_zone, invalid_trip_distance, invalid_passenger_count, nonfinite_monetary_value, exact_duplicate,
+  quarantine_reasons
+FROM evaluated WHERE should_quarantine

@@ -53,6 +53,8 @@ def close(a, b, tol=1e-6) -> bool:
         fa, fb = float(a), float(b)
         if math.isnan(fa) or math.isnan(fb):
             return math.isnan(fa) and math.isnan(fb)
+        if fa == fb:
+            return True
         return abs(fa - fb) <= tol * max(1.0, abs(fa), abs(fb))
     return a == b
 
