@@ -156,14 +156,15 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
         )
 
     js, tv = F.col("jensen_shannon_divergence"), F.col("total_variation_distance")
+    eps = p.payment_tolerance
     payment_hit = (
         periods_ok
         & busy
         & (F.col("baseline_trip_count") >= p.minimum_zone_hour_trips)
-        & (js >= p.payment_js_threshold)
-        & (tv >= p.payment_tv_threshold)
+        & (js >= p.payment_js_threshold - eps)
+        & (tv >= p.payment_tv_threshold - eps)
     )
-    payment_high = (js >= 2 * p.payment_js_threshold) | (tv >= min(0.70, 2 * p.payment_tv_threshold))
+    payment_high = (js >= 2 * p.payment_js_threshold - eps) | (tv >= min(0.70, 2 * p.payment_tv_threshold) - eps)
     payment_arm = F.struct(
         F.lit("payment_method_distribution").alias("metric_name"),
         js.alias("observed_value"),

@@ -2,19 +2,69 @@
 
 Each file in ``sql/`` is named after the query it checks and reads the tables as views named like
 the tables (``trip_records``, ``taxi_zones``, ...); raw rows are numbered in scan order. Files that
-start with a comma continue the shared ``_evaluated_prelude.sql``, which defines the evaluated
-rows and Silver.
+start with a comma or read ``evaluated``/``silver`` continue ``_evaluated_prelude.sql``, which
+defines the evaluated rows and Silver; ``_dense_alerts_template.sql`` is the dense alert rule set,
+filled in with a profile's thresholds.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from peerwatch.presets import DEFAULT_PERIOD, DEFAULT_RECORD_PREFIX, DENSE_DEFAULT, DenseProfile, Period
+
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def evaluated_prelude(
+    trips: str = "trip_records",
+    zones: str = "taxi_zones",
+    period: Period = DEFAULT_PERIOD,
+    prefix: str = DEFAULT_RECORD_PREFIX,
+    numbered: bool = False,
+) -> str:
+    """The evaluated rows and Silver; ``numbered`` when the trips already carry source_row_number."""
+    text = (SQL_DIR / "_evaluated_prelude.sql").read_text()
+    numbering = "*" if numbered else "row_number() OVER () AS source_row_number, *"
+    return text.format(
+        trips=trips,
+        zones=zones,
+        start=period.start.isoformat(),
+        end=period.end.isoformat(),
+        prefix=prefix,
+        numbering=numbering,
+    )
+
+
+def dense_alerts_sql(profile: DenseProfile = DENSE_DEFAULT, period: Period = DEFAULT_PERIOD) -> str:
+    """The dense alert rules as SQL continuing the evaluated prelude."""
+    p, f = profile, profile.scale_floors
+    return (SQL_DIR / "_dense_alerts_template.sql").read_text().format(
+        start=period.start.isoformat(),
+        end=period.end.isoformat(),
+        min_distance=p.fare_per_mile_minimum_distance,
+        floor_volume=f.trip_volume,
+        floor_fare=f.gross_fare_per_trip,
+        floor_duration=f.median_duration_seconds,
+        floor_fpm=f.median_fare_per_mile,
+        min_periods=p.minimum_baseline_periods,
+        min_trips=p.minimum_zone_hour_trips,
+        min_fpm_trips=p.minimum_fare_per_mile_trips,
+        z=p.robust_z_threshold,
+        volume_rel=p.volume_relative_threshold,
+        fare_rel=p.gross_fare_relative_threshold,
+        duration_rel=p.duration_relative_threshold,
+        fpm_rel=p.fare_per_mile_relative_threshold,
+        js=p.payment_js_threshold,
+        tv=p.payment_tv_threshold,
+        js2=2 * p.payment_js_threshold,
+        tv2=min(0.70, 2 * p.payment_tv_threshold),
+        eps=p.payment_tolerance,
+    )
+
+
 def oracle_queries() -> dict[str, str]:
-    prelude = (SQL_DIR / "_evaluated_prelude.sql").read_text()
+    prelude = evaluated_prelude()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
@@ -22,4 +72,5 @@ def oracle_queries() -> dict[str, str]:
         text = path.read_text()
         uses_prelude = text.lstrip().startswith(",") or "FROM evaluated" in text or "FROM silver" in text
         out[path.stem] = prelude + text if uses_prelude else text
+    out["dense_alerts"] = prelude + dense_alerts_sql()
     return out

@@ -183,6 +183,9 @@ class DenseProfile:
     fare_per_mile_relative_threshold: float = 0.75
     payment_js_threshold: float = 0.20
     payment_tv_threshold: float = 0.35
+    # Divergences within this distance of a threshold count as reaching it, so that a tie that is
+    # exact in arithmetic (e.g. TV = 0.7 from shares in sixths) does not depend on summation order.
+    payment_tolerance: float = 1e-9
     fare_per_mile_minimum_distance: float = 0.25
     scale_floors: ScaleFloors = field(default_factory=ScaleFloors)
 
