@@ -474,7 +474,11 @@ def sparse_alert_id() -> Column:
 def sparse_review_queue(numeric: DataFrame, payment: DataFrame) -> DataFrame:
     """Both sparse alert kinds ranked by |score| descending, then date, hour, zone, metric."""
     alerts = numeric.unionByName(payment)
-    score = F.abs(F.coalesce("robust_z", "relative_change"))
+    # The ranking score is rounded to nine decimals so that ties that are exact in arithmetic (many
+    # payment alerts share a total variation such as 1/3) are broken by the listed keys, not by the
+    # last bits of a floating-point sum.
+    raw_score = F.abs(F.coalesce("robust_z", "relative_change"))
+    score = F.floor(raw_score * F.lit(1e9) + F.lit(0.5)) / F.lit(1e9)
     queue = alerts.withColumns(
         {
             "alert_id": sparse_alert_id(),

@@ -11,7 +11,15 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from peerwatch.presets import DEFAULT_PERIOD, DEFAULT_RECORD_PREFIX, DENSE_DEFAULT, DenseProfile, Period
+from peerwatch.presets import (
+    DEFAULT_PERIOD,
+    DEFAULT_RECORD_PREFIX,
+    DENSE_DEFAULT,
+    SPARSE_DEFAULT,
+    DenseProfile,
+    Period,
+    SparseProfile,
+)
 
 SQL_DIR = Path(__file__).with_name("sql")
 
@@ -63,6 +71,25 @@ def dense_alerts_sql(profile: DenseProfile = DENSE_DEFAULT, period: Period = DEF
     )
 
 
+def sparse_queue_sql(profile: SparseProfile = SPARSE_DEFAULT) -> str:
+    """The sparse alert rules and queue order as SQL continuing the evaluated prelude."""
+    p = profile
+    return (SQL_DIR / "_sparse_queue_template.sql").read_text().format(
+        min_periods=p.minimum_baseline_periods,
+        min_baseline_trips=p.minimum_baseline_median_trips,
+        min_trips=p.minimum_zone_hour_trips,
+        min_fpm_trips=p.minimum_fare_per_mile_trips,
+        min_payment_trips=p.minimum_payment_trips,
+        z=p.robust_z_threshold,
+        volume_rel=p.volume_relative_threshold,
+        fare_rel=p.gross_fare_relative_threshold,
+        duration_rel=p.duration_relative_threshold,
+        fpm_rel=p.fare_per_mile_relative_threshold,
+        tv=p.payment_tv_threshold,
+        eps=p.payment_tv_tolerance,
+    )
+
+
 def oracle_queries() -> dict[str, str]:
     prelude = evaluated_prelude()
     out = {}
@@ -73,4 +100,8 @@ def oracle_queries() -> dict[str, str]:
         uses_prelude = text.lstrip().startswith(",") or "FROM evaluated" in text or "FROM silver" in text
         out[path.stem] = prelude + text if uses_prelude else text
     out["dense_alerts"] = prelude + dense_alerts_sql()
+    out["sparse_review_queue"] = prelude + sparse_queue_sql()
     return out
+
+# NaN is tested through its text form in this SQL: Parquet statistics leave NaN out of a column's
+# value range, and DuckDB may fold isnan() to false from those statistics.

@@ -4,9 +4,9 @@ numeric AS (
     coalesce(ok AND mad > 0 AND median <> 0
       AND abs(0.6744897501960817 * (observed - median) / mad) >= 3.5
       AND abs((observed - median) / abs(median)) >= relative_threshold, false) AS actual
-  FROM (SELECT *, (observed IS NOT NULL AND NOT isnan(observed) AND median IS NOT NULL AND NOT isnan(median)
-             AND mad IS NOT NULL AND NOT isnan(mad) AND relative_threshold IS NOT NULL
-             AND NOT isnan(relative_threshold)) AS ok FROM c WHERE case_kind = 'numeric')
+  FROM (SELECT *, (observed IS NOT NULL AND NOT (CAST(observed AS VARCHAR) = 'nan') AND median IS NOT NULL AND NOT (CAST(median AS VARCHAR) = 'nan')
+             AND mad IS NOT NULL AND NOT (CAST(mad AS VARCHAR) = 'nan') AND relative_threshold IS NOT NULL
+             AND NOT (CAST(relative_threshold AS VARCHAR) = 'nan')) AS ok FROM c WHERE case_kind = 'numeric')
 ),
 dist AS (
   SELECT expected_alert,

@@ -1,7 +1,7 @@
 WITH c AS (
-  SELECT *, (observed IS NOT NULL AND NOT isnan(observed) AND median IS NOT NULL AND NOT isnan(median)
-             AND mad IS NOT NULL AND NOT isnan(mad) AND relative_threshold IS NOT NULL
-             AND NOT isnan(relative_threshold)) AS ok
+  SELECT *, (observed IS NOT NULL AND NOT (CAST(observed AS VARCHAR) = 'nan') AND median IS NOT NULL AND NOT (CAST(median AS VARCHAR) = 'nan')
+             AND mad IS NOT NULL AND NOT (CAST(mad AS VARCHAR) = 'nan') AND relative_threshold IS NOT NULL
+             AND NOT (CAST(relative_threshold AS VARCHAR) = 'nan')) AS ok
   FROM scoring_cases WHERE case_kind = 'numeric'
 ), s AS (
   SELECT case_id, relative_threshold,
