@@ -46,5 +46,6 @@ def with_peer_median_and_mad(cells: DataFrame, field: str, median_col: str, mad_
     values = f"_values_{field}"
     cells = cells.withColumn(values, sorted_values(F.transform(F.col(PEERS), lambda p: p[field].cast("double"))))
     cells = cells.withColumn(median_col, median_of_sorted(F.col(values)))
-    deviations = F.array_sort(F.transform(F.col(values), lambda v: F.abs(v - F.col(median_col))))
+    deviations = F.sort_array(F.transform(F.col(values), lambda v: F.abs(v - F.col(median_col))))
     return cells.withColumn(mad_col, median_of_sorted(deviations)).drop(values)
+

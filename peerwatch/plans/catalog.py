@@ -231,7 +231,17 @@ def latest_review_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_status_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.review_status_upsert(dense_review_queue(spark, base_dir), read_table(spark, base_dir, "review_updates"))
+    """Merge the reviewer actions into the queue table of the published dense run."""
+    from peerwatch.plans.review_job import apply_review_updates
+
+    dense = J.ensure_dense(spark, prepare_inputs(base_dir))
+    written = apply_review_updates(
+        spark,
+        dense["paths"]["review_queue_table"],
+        read_table(spark, base_dir, "review_updates"),
+        f"{dense['run_dir']}/review_state",
+    )
+    return spark.read.parquet(written["review_state"])
 
 
 def review_backlog(spark: SparkSession, base_dir: str) -> DataFrame:

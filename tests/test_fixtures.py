@@ -291,3 +291,35 @@ def test_case_threshold_fit_matches_brute_force(spark):
 
     best = max(candidates, key=lambda t: (correct(t), t))
     assert fit.z_threshold == best and fit.correct == correct(best) and fit.cases == len(scored)
+
+
+def test_review_merge_is_idempotent_and_order_free(spark, scratch):
+    from peerwatch.operators import review as R
+    from peerwatch.plans.review_job import apply_review_updates
+
+    queue = spark.createDataFrame([("a_1", "high"), ("a_2", "medium")], "alert_id string, review_priority string")
+    queue.write.parquet(f"{scratch}/queue")
+    # Made-up reviewer actions for the test, including a redelivered copy and an unknown alert.
+    updates = spark.createDataFrame(
+        [
+            (1, "a_1", " In Review ", "rv1", None, None, dt.datetime(2025, 4, 1, 10)),
+            (2, "a_1", "Confirmed", "rv2", "data_issue", "note", dt.datetime(2025, 4, 2, 10)),
+            (2, "a_1", "Confirmed", "rv2", "data_issue", "note", dt.datetime(2025, 4, 2, 10)),
+            (3, "a_1", None, "rv3", None, None, dt.datetime(2025, 4, 3, 10)),
+            (4, "a_9", "dismissed", "rv1", None, None, dt.datetime(2025, 4, 1, 10)),
+        ],
+        "update_id bigint, alert_id string, review_status string, reviewer string, disposition string, "
+        "review_notes string, updated_at timestamp_ntz",
+    ).withColumns({"metric_name": F.lit("trip_volume"), "service_date": F.lit(dt.date(2025, 3, 1)),
+                   "hour_of_day": F.lit(1), "zone_id": F.lit(1)})
+    first = apply_review_updates(spark, f"{scratch}/queue", updates, f"{scratch}/state")
+    again = apply_review_updates(spark, f"{scratch}/queue", updates.orderBy(F.desc("update_id")), f"{scratch}/state")
+    a = spark.read.parquet(first["review_state"])
+    b = spark.read.parquet(again["review_state"])
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    rows = {r.alert_id: r for r in a.collect()}
+    assert rows["a_1"].review_status == "confirmed" and rows["a_1"].last_update_id == 2
+    assert rows["a_2"].review_status == "pending" and rows["a_2"].reviewer is None
+    assert [r.update_id for r in spark.read.parquet(first["unknown_alert_updates"]).collect()] == [4]
+    backlog = {(r.review_priority, r.review_status): r.alerts for r in R.review_backlog(queue, a).collect()}
+    assert backlog == {("high", "confirmed"): 1, ("medium", "pending"): 1}
