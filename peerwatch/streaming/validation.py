@@ -3,7 +3,8 @@
 The stream reads Parquet files from a landing folder in file order (``maxFilesPerTrigger`` sets
 the batch size). Each micro-batch is handled by ``foreachBatch``:
 
-1. rows are numbered after all rows of earlier batches (file registry of committed batches);
+1. rows are numbered after all rows of earlier batches (file registry of committed batches), files
+   taken in arrival order: modification time, then path (the order the file source reads them);
 2. exact copies are found against the keys of every earlier committed batch and inside the batch;
 3. the batch is evaluated with the same rules as the batch job;
 4. accepted rows, rejected rows, new first-copy keys, per-batch rule counts and zone-hour counts
@@ -68,13 +69,15 @@ def _number_batch(spark: SparkSession, layout: StreamLayout, batch: DataFrame, b
     """source_row_number = rows of earlier batches + rows of earlier files in this batch + row index + 1."""
     registry = read_committed(spark, layout, "files", before=batch_id)
     earlier = 0 if registry is None else (registry.agg(F.sum("rows")).collect()[0][0] or 0)
-    files = batch.groupBy("_file_path").agg(F.count(F.lit(1)).alias("rows"))
-    ordered = Window.orderBy("_file_path").rowsBetween(Window.unboundedPreceding, -1)
+    files = batch.groupBy("_file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_file_time").alias("_file_time")
+    )
+    ordered = Window.orderBy("_file_time", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("offset", F.lit(earlier) + F.coalesce(F.sum("rows").over(ordered), F.lit(0)))
     numbered = batch.join(F.broadcast(files.select("_file_path", "offset")), "_file_path").withColumn(
         "source_row_number", F.col("offset") + F.col("_row_index") + 1
     )
-    return numbered.drop("_file_path", "_row_index", "offset"), files
+    return numbered.drop("_file_path", "_file_time", "_row_index", "offset"), files.drop("_file_time")
 
 
 def _flag_duplicates(spark: SparkSession, layout: StreamLayout, numbered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -152,13 +155,19 @@ def run_validation_stream(
         .select(
             *RAW_COLUMNS,
             F.col("_metadata.file_path").alias("_file_path"),
+            F.col("_metadata.file_modification_time").alias("_file_time"),
             F.col("_metadata.row_index").alias("_row_index"),
         )
     )
     zones_static = zones
+    stopped = {"on_purpose": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, layout, batch, batch_id, zones_static, period, prefix, stop_at, on_commit)
+        try:
+            process_batch(spark, layout, batch, batch_id, zones_static, period, prefix, stop_at, on_commit)
+        except StopStream:
+            stopped["on_purpose"] = True
+            raise
 
     query = (
         source.writeStream.foreachBatch(handle)
@@ -168,11 +177,11 @@ def run_validation_stream(
     )
     try:
         query.awaitTermination()
-    except Exception as err:
-        if "StopStream" in str(err) or "stopped in batch" in str(err) or "stopped after committing" in str(err):
+    except Exception:
+        if stopped["on_purpose"]:
             return False
         raise
-    return True
+    return not stopped["on_purpose"]
 
 
 def streamed_silver(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
