@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.functions.columns import iso_weekday
-from peerwatch.operators.alerts import dense_alerts
+from peerwatch.operators.alerts import ALERT_COLUMNS, dense_alerts
 from peerwatch.operators.dense import dense_cells
 from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, DenseProfile, Period
 from peerwatch.sources import storage
@@ -47,7 +47,7 @@ def refresh_dense_alerts(
     fresh = dense_alerts(dense_cells(relevant, period, profile), profile).join(touched, GROUP, "left_semi")
     previous = current_alerts(spark, layout)
     kept = None if previous is None else previous.join(touched, GROUP, "left_anti")
-    state = fresh if kept is None else kept.unionByName(fresh)
+    state = (fresh if kept is None else kept.unionByName(fresh)).select(*ALERT_COLUMNS)
     path = f"{layout.root}/dense_alerts/version={batch_id}"
     state.write.mode("overwrite").parquet(path)
     storage.write_text(spark, f"{layout.root}/dense_alerts/CURRENT", str(batch_id))
@@ -57,4 +57,4 @@ def current_alerts(spark: SparkSession, layout: StreamLayout) -> DataFrame | Non
     version = storage.read_text(spark, f"{layout.root}/dense_alerts/CURRENT")
     if not version:
         return None
-    return spark.read.parquet(f"{layout.root}/dense_alerts/version={version.strip()}")
+    return spark.read.parquet(f"{layout.root}/dense_alerts/version={version.strip()}").select(*ALERT_COLUMNS)
