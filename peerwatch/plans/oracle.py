@@ -101,6 +101,14 @@ def oracle_queries() -> dict[str, str]:
         out[path.stem] = prelude + text if uses_prelude else text
     out["dense_alerts"] = prelude + dense_alerts_sql()
     out["sparse_review_queue"] = prelude + sparse_queue_sql()
+    out["dense_alert_counts"] = (
+        "SELECT metric_name, review_priority, direction, count(*) AS alerts FROM ("
+        + out["dense_alerts"]
+        + ") a GROUP BY metric_name, review_priority, direction"
+    )
+    out["sparse_alert_counts"] = (
+        "SELECT metric_name, count(*) AS alerts FROM (" + out["sparse_review_queue"] + ") q GROUP BY metric_name"
+    )
     return out
 
 # NaN is tested through its text form in this SQL: Parquet statistics leave NaN out of a column's
