@@ -54,19 +54,6 @@ def median_of_sorted(sorted_arr: Column) -> Column:
     return F.when(n > 0, (lower + upper) / F.lit(2.0))
 
 
-def array_median(arr: Column) -> Column:
-    """Exact median of the non-NULL elements of an array."""
-    return median_of_sorted(sorted_values(arr))
-
-
-def array_median_and_mad(arr: Column) -> tuple[Column, Column]:
-    """Exact median and unscaled median absolute deviation of the non-NULL elements."""
-    values = sorted_values(arr)
-    med = median_of_sorted(values)
-    deviations = F.array_sort(F.transform(values, lambda v: F.abs(v - med)))
-    return med, median_of_sorted(deviations)
-
-
 def array_sum(arr: Column) -> Column:
     """Sum of a numeric array in element order (0.0 for an empty array)."""
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)

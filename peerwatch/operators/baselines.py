@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerwatch.functions.columns import array_median_and_mad, median_of_sorted, sorted_values
+from peerwatch.functions.columns import median_of_sorted, sorted_values
 
 PEERS = "_peers"
 
@@ -28,13 +28,6 @@ def peer_count() -> Column:
     return F.size(F.col(PEERS)).cast("int")
 
 
-def peer_median_and_mad(field: str) -> tuple[Column, Column]:
-    """Exact median and unscaled MAD of the peers' non-NULL values of one field."""
-    return array_median_and_mad(F.transform(F.col(PEERS), lambda p: p[field].cast("double")))
-
-
-def peer_values(field: str) -> Column:
-    return F.transform(F.col(PEERS), lambda p: p[field])
 
 
 def with_peer_median_and_mad(cells: DataFrame, field: str, median_col: str, mad_col: str) -> DataFrame:

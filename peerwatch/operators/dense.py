@@ -6,8 +6,6 @@ aggregated once and the peer window runs once for the numeric and the payment ba
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -236,5 +234,3 @@ def payment_shifts(cells: DataFrame) -> DataFrame:
         "baseline_distribution",
     )
 
-
-LN2 = math.log(2.0)
