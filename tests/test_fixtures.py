@@ -323,3 +323,26 @@ def test_review_merge_is_idempotent_and_order_free(spark, scratch):
     assert [r.update_id for r in spark.read.parquet(first["unknown_alert_updates"]).collect()] == [4]
     backlog = {(r.review_priority, r.review_status): r.alerts for r in R.review_backlog(queue, a).collect()}
     assert backlog == {("high", "confirmed"): 1, ("medium", "pending"): 1}
+
+
+def test_receipts_replay_to_their_evidence_rows(spark):
+    from peerwatch.operators import evidence as V
+
+    silver = spike_silver(spark).withColumn(
+        "payment_type", F.when((F.col("PULocationID") == 2) & (F.col("pickup_date") == dt.date(2026, 1, 29)), 2).otherwise(1)
+    )
+    cells = D.dense_cells(silver, JAN, DENSE_DEFAULT).cache()
+    alerts = A.dense_alerts(cells, DENSE_DEFAULT)
+    scored, shares = D.scored_cells(cells), D.payment_shares(cells)
+    scored.createOrReplaceTempView("zone_hour_scored_metrics")
+    shares.createOrReplaceTempView("payment_distribution_metrics")
+    receipts = V.evidence_receipts(alerts, "fingerprint").collect()
+    lookup = V.evidence_lookup(alerts, scored, shares)
+    assert {r.metric_name for r in receipts} == {"trip_volume", "payment_method_distribution"}
+    for r in receipts:
+        replayed = spark.sql(r.replay_query).select("service_date", "hour_of_day", "PULocationID", "trip_count")
+        expected = lookup.where(F.col("alert_id") == r.alert_id).select("service_date", "hour_of_day", "PULocationID", "trip_count")
+        assert replayed.count() >= 1
+        assert replayed.exceptAll(expected).count() == 0 and expected.exceptAll(replayed).count() == 0
+        assert r.thresholds.minimum_baseline_periods == 3 and r.input_sha256 == "fingerprint"
+    cells.unpersist()
