@@ -346,3 +346,14 @@ def test_receipts_replay_to_their_evidence_rows(spark):
         assert replayed.exceptAll(expected).count() == 0 and expected.exceptAll(replayed).count() == 0
         assert r.thresholds.minimum_baseline_periods == 3 and r.input_sha256 == "fingerprint"
     cells.unpersist()
+
+
+def test_own_value_never_moves_own_baseline_and_partitioning_changes_nothing(spark):
+    cols = ["service_date", "hour_of_day", "PULocationID", "baseline_trip_count", "baseline_trip_count_mad"]
+    key = (F.col("PULocationID") == 1) & (F.col("service_date") == dt.date(2026, 1, 29)) & (F.col("hour_of_day") == 10)
+    spiky = D.scored_cells(D.dense_cells(spike_silver(spark, 220), JAN, DENSE_DEFAULT, with_payments=False))
+    calm = D.scored_cells(D.dense_cells(spike_silver(spark, 5), JAN, DENSE_DEFAULT, with_payments=False))
+    assert spiky.where(key).select(cols).collect() == calm.where(key).select(cols).collect()
+    shuffled = spike_silver(spark).repartition(7, "record_id")
+    again = D.scored_cells(D.dense_cells(shuffled, JAN, DENSE_DEFAULT, with_payments=False))
+    assert again.exceptAll(spiky).count() == 0 and spiky.exceptAll(again).count() == 0
