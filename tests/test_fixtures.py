@@ -357,3 +357,17 @@ def test_own_value_never_moves_own_baseline_and_partitioning_changes_nothing(spa
     shuffled = spike_silver(spark).repartition(7, "record_id")
     again = D.scored_cells(D.dense_cells(shuffled, JAN, DENSE_DEFAULT, with_payments=False))
     assert again.exceptAll(spiky).count() == 0 and spiky.exceptAll(again).count() == 0
+
+
+def test_sparse_share_laws_on_the_tables(spark, data_root):
+    from peerwatch.plans import catalog
+
+    folder = f"{data_root}/sf0.001"
+    cell = ["pickup_date", "pickup_hour", "pickup_location_id"]
+    dist = catalog.sparse_payment_distribution(spark, folder).groupBy(*cell).agg(F.sum("payment_share").alias("s"))
+    assert dist.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    base = catalog.sparse_payment_baselines(spark, folder).groupBy(*cell).agg(F.sum("baseline_share").alias("s"))
+    assert base.count() > 0 and base.where(F.abs(F.col("s") - 1) > 1e-9).count() == 0
+    shifts = catalog.dense_payment_shifts(spark, folder)
+    js, tv = F.col("jensen_shannon_divergence"), F.col("total_variation_distance")
+    assert shifts.where((js < -1e-12) | (js > math.log(2) + 1e-12) | (tv < -1e-12) | (tv > 1 + 1e-12)).count() == 0
