@@ -34,6 +34,8 @@ BATCH_FREQUENT = 16
 #: ... and is frequent if those reports add up to one text in so many. A text of n shingles adds n, so there
 #: are at most as many frequent shingles as the mean set size times this number.
 FREQUENT_SHARE = 1000
+#: So many texts of an Arrow batch are worked on at a time.
+TEXTS = 2500
 #: The rank of frequent shingles in the order from rare to frequent; other ranks are counts up to here.
 LAST_RANK = 65535
 
@@ -93,9 +95,9 @@ def _deal(width: int, buckets: int, frequent: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, seen = frequent.value, set()
         for batch in batches:
-            for at in range(0, batch.num_rows, LAST_RANK):
+            for at in range(0, batch.num_rows, TEXTS):
                 fresh = {}
-                for s in shingle_sets(batch.column(0).slice(at, LAST_RANK), width):
+                for s in shingle_sets(batch.column(0).slice(at, TEXTS), width):
                     if len(s) and (key := _set_key(s)) not in seen:
                         seen.add(key)
                         fresh[key] = s
@@ -229,13 +231,23 @@ def _with_groups(entries: DataFrame, links: DataFrame | None) -> DataFrame:
         roots = connected_components(links).withColumnRenamed("id", "set_key")
         grouped = entries.join(roots, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     grouped = stored(grouped, "lists")
-    lists = grouped.groupBy("shingle").agg(F.min("root").alias("lead_root"), F.max("root").alias("last_root"), F.min_by("set_key", F.struct("root", "set_key")).alias("lead"))
-    return grouped.join(lists.where("lead_root <> last_root").drop("last_root"), "shingle")
+    central = F.struct("position", "set_key")
+    lists = grouped.groupBy("shingle").agg(
+        F.min_by("set_key", central).alias("lead"), F.min_by("root", central).alias("lead_root"),
+        F.min("root").alias("first_root"), F.max("root").alias("last_root"),
+    )
+    return grouped.join(lists.where("first_root <> last_root").drop("first_root", "last_root"), "shingle")
+
 
+def _leader_pairs(met: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """Each set with the leading set of another group that it meets in most lists, but no pair of `tried` again.
 
-def _leader_pairs(met: DataFrame) -> DataFrame:
-    """Each set with the leading set that it meets in most lists."""
+    A list is led by the set that has the shingle in the lowest position, which is the one with the fewest shingles of
+    its own: of a text and its altered copies, that is the text, and all of them are similar to it.
+    """
     votes = met.where("root <> lead_root").groupBy("set_key", "lead").agg(F.count(F.lit(1)).alias("votes"))
+    if tried is not None:
+        votes = votes.join(tried.select(F.col("a").alias("set_key"), F.col("b").alias("lead")), ["set_key", "lead"], "left_anti")
     best = votes.groupBy("set_key").agg(F.max_by("lead", F.struct("votes", "lead")).alias("b"))
     return best.select(F.col("set_key").alias("a"), "b")
 
@@ -258,12 +270,14 @@ def _other_pairs(met: DataFrame, percent: int) -> DataFrame:
     return counted.where(most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
 
 
-def similar_sets(sets: DataFrame, percent: int = THRESHOLD_PERCENT, leader_rounds: int = 2) -> DataFrame:
+def similar_sets(sets: DataFrame, percent: int = THRESHOLD_PERCENT, leader_rounds: int = 3) -> DataFrame:
     """Links (a, b) between set keys whose components are those of all similar pairs."""
     entries = stored(index_lists(sets, percent), "entries")
-    links = None
+    links = tried = None
     for _ in range(leader_rounds):
-        found = _verified(_leader_pairs(_with_groups(entries, links)), sets, percent)
+        pairs = stored(_leader_pairs(_with_groups(entries, links), tried), "leader-pairs")
+        tried = pairs if tried is None else tried.union(pairs)
+        found = _verified(pairs, sets, percent)
         links = stored(found if links is None else links.union(found), "links")
     return links.union(_verified(_other_pairs(_with_groups(entries, links), percent), sets, percent))
 
