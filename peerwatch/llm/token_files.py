@@ -1,8 +1,9 @@
 """Token ids of documents in binary files: one concatenated array of ids, with Elias-Fano coded document ends.
 
-A file holds, in this order: the ids of all its documents as little-endian 32-bit integers; the ends of the documents,
+A file holds, in this order: the ids of all its documents as little-endian integers, of 16 bits if the vocabulary has no more ids
+than that and else of 32; the ends of the documents,
 counted in ids, as an Elias-Fano sequence; the document ids as 64-bit integers and a byte for each that is 1 where
-the document has no id; and the byte lengths of these four parts with a mark. Files follow one another in ascending order
+the document has no id; and the byte lengths of these four parts, the bytes of an id and a mark. Files follow one another in ascending order
 of doc_id, so the ids of a corpus are those of its files in order.
 """
 
@@ -30,7 +31,7 @@ from peerwatch.session import work_root
 
 END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
-_FOOT = "<QQQQ8s"
+_FOOT = "<QQQQQ8s"
 _MARK = b"TOKENSEF"
 #: A worker keeps the ids of so many distinct words at most.
 KEPT_WORDS = 800_000
@@ -59,19 +60,20 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.kept: dict[str, bytes] = {}
         self.stems: dict[str, bytes] = {"": b""}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        return [array(self.code, e.ids).tobytes() for e in found]
 
     def _stem(self, text: str) -> bytes:
         ids = self.stems.get(text)
         if ids is None:
             tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            ids = self.stems[text] = array("I", [t.id for t in tokens]).tobytes()
+            ids = self.stems[text] = array(self.code, [t.id for t in tokens]).tobytes()
         return ids
 
     def _learn(self, words: set[str]) -> None:
@@ -91,7 +93,7 @@ class WordEncoder:
         return text.split(" ")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
+        """The ids of each text as little-endian integers of the type that `code` names."""
         split = [self._split(t) for t in texts]
         firsts = self._encode([words[0] for words in split])
         missing = set().union(*(words[1:] for words in split)).difference(self.kept)
@@ -117,7 +119,7 @@ def _opened(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _write(folder: str, vocabulary: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = None, np.array([end_id], "<u4").tobytes()
+        encode = None
         part, lengths, ids, nulls = TaskContext.get().partitionId(), [], [], []
         store, root = _opened(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
@@ -127,12 +129,13 @@ def _write(folder: str, vocabulary: str, end_id: int):
                 rows = batch.slice(at, 512)
                 if out is None:
                     encode = _encoder(vocabulary)
+                    end = array(encode.code, [end_id])
                     store.create_dir(root, recursive=True)
                     out = store.open_output_stream(f"{root}/{name}")
                 for data in encode([t or "" for t in rows.column(1).to_pylist()]):
                     out.write(data)
-                    out.write(end)
-                    lengths.append(len(data) // 4 + 1)
+                    out.write(end.tobytes())
+                    lengths.append(len(data) // end.itemsize + 1)
                 ids.append(rows.column(0).fill_null(0).to_numpy(zero_copy_only=False).astype("<i8"))
                 nulls.append(np.asarray(rows.column(0).is_null(), np.uint8))
         if out is not None:
@@ -140,7 +143,7 @@ def _write(folder: str, vocabulary: str, end_id: int):
             parts = [EliasFano.encode(ends).to_bytes(), np.concatenate(ids).tobytes(), np.concatenate(nulls).tobytes()]
             for data in parts:
                 out.write(data)
-            out.write(struct.pack(_FOOT, int(ends[-1]) * 4, *map(len, parts), _MARK))
+            out.write(struct.pack(_FOOT, int(ends[-1]) * end.itemsize, *map(len, parts), end.itemsize, _MARK))
             out.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "file": name, "documents": len(lengths), "tokens": int(ends[-1])}])
 
@@ -166,7 +169,7 @@ class TokenFile:
         store, root = _opened(folder)
         self.data = store.open_input_file(f"{root}/{name}")
         size, foot = self.data.size(), struct.calcsize(_FOOT)
-        ids, ends, doc_ids, nulls, mark = struct.unpack(_FOOT, self._at(size - foot, foot))
+        ids, ends, doc_ids, nulls, self.width, mark = struct.unpack(_FOOT, self._at(size - foot, foot))
         if mark != _MARK or ids + ends + doc_ids + nulls + foot != size:
             raise ValueError(f"{name} is not a whole token file")
         self.ends = EliasFano.from_bytes(self._at(ids, ends))
@@ -180,14 +183,17 @@ class TokenFile:
     def document(self, i: int) -> np.ndarray:
         """The ids of document i of the file."""
         start = self.ends.select(i - 1) if i else 0
-        return np.frombuffer(self._at(4 * start, 4 * (self.ends.select(i) - start)), "<u4")
+        return self._ids(self._at(self.width * start, self.width * (self.ends.select(i) - start)))
 
-    def documents(self) -> Iterator[bytes]:
-        """The ids of all documents in order, as bytes."""
+    def _ids(self, data: bytes) -> np.ndarray:
+        return np.frombuffer(data, f"<u{self.width}").astype("<u4")
+
+    def documents(self) -> Iterator[np.ndarray]:
+        """The ids of all documents in order."""
         self.data.seek(0)
         start = 0
         for end in self.ends.values().tolist():
-            yield self.data.read(4 * (end - start))
+            yield self._ids(self.data.read(self.width * (end - start)))
             start = end
 
 
@@ -214,7 +220,7 @@ def _read(folder: str):
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     """Where each document lies in the written files: doc_id, start, n_tokens, ids_crc32.
 
-    `start` counts the ids of all documents before it in the corpus; the checksum is over the document's ids as bytes.
+    `start` counts the ids of all documents before it in the corpus; the checksum is over the document's ids as little-endian 32-bit integers.
     """
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     placed = files.withColumn("first", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
