@@ -474,11 +474,10 @@ def sparse_alert_id() -> Column:
 def sparse_review_queue(numeric: DataFrame, payment: DataFrame) -> DataFrame:
     """Both sparse alert kinds ranked by |score| descending, then date, hour, zone, metric."""
     alerts = numeric.unionByName(payment)
-    # The ranking score is rounded to nine decimals so that ties that are exact in arithmetic (many
-    # payment alerts share a total variation such as 1/3) are broken by the listed keys, not by the
-    # last bits of a floating-point sum.
+    # A payment alert's score is a total variation, at most 1. Many share a value such as 1/3, and rounding to
+    # nine decimals leaves such ties to the listed keys, not to the last bits of a floating-point sum.
     raw_score = F.abs(F.coalesce("robust_z", "relative_change"))
-    score = F.floor(raw_score * F.lit(1e9) + F.lit(0.5)) / F.lit(1e9)
+    score = F.when(F.col("metric_name") == "payment_method_distribution", F.round(raw_score, 9)).otherwise(raw_score)
     queue = alerts.withColumns(
         {
             "alert_id": sparse_alert_id(),
@@ -491,8 +490,8 @@ def sparse_review_queue(numeric: DataFrame, payment: DataFrame) -> DataFrame:
         }
     )
     order = [score.desc(), F.col("pickup_date"), F.col("pickup_hour"), F.col("pickup_location_id"), F.col("metric_name")]
-    # Blocks of whole score units, largest first, keep the order while spreading the rows.
-    block = -F.floor(score)
+    # Blocks by the logarithm of the score, largest first, keep the order and spread small and large scores alike.
+    block = -F.floor(F.log1p(score) * 1024)
     return ranked(queue, "queue_rank", block, order).select(*SPARSE_QUEUE_COLUMNS)
 
 

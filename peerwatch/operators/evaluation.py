@@ -54,17 +54,13 @@ def share_case_distance(cases: DataFrame, threshold: float = 0.20) -> DataFrame:
     dist = cases.where(F.col("case_kind") == "distribution")
     o, b = F.col("observed_shares"), F.col("baseline_shares")
     mismatch = o.isNotNull() & b.isNotNull() & (F.size(o) != F.size(b))
-    checked = dist.withColumn(
-        "_checked",
-        F.when(
-            mismatch,
-            F.raise_error(F.concat(F.lit("share arrays of unequal length in case_id "), F.col("case_id").cast("string"))),
-        ),
-    )
+    message = F.concat(F.lit("share arrays of unequal length in case_id "), F.col("case_id").cast("string"))
+    # As a filter, the check runs whichever columns are read.
+    checked = dist.where(F.when(mismatch, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
     tv = vector_total_variation(o, b)
     return checked.select(
         "case_id",
-        F.when(F.col("_checked").isNull(), tv).alias("total_variation"),
+        tv.alias("total_variation"),
         F.coalesce(tv >= threshold, F.lit(False)).alias("is_alert"),
     )
 

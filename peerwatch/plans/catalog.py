@@ -29,7 +29,7 @@ from peerwatch.sources.tables import read_table, table_path
 
 
 def trip_schema_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.trip_schema_check(spark, inputs.raw_trips(spark, base_dir).select(*Q.RAW_COLUMNS))
+    return C.trip_schema_check(spark, read_table(spark, base_dir, "trip_records"))
 
 
 def zone_lookup_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -283,8 +283,7 @@ def approx_zone_hour_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = inputs.raw_trips(spark, base_dir)
-    differences = len(C.schema_differences(raw.select(*Q.RAW_COLUMNS).schema))
+    differences = len(C.schema_differences(read_table(spark, base_dir, "trip_records").schema))
     return Q.quality_report(
         inputs.evaluated(spark, base_dir), C.zone_lookup_check(inputs.zones(spark, base_dir)), len(Q.RAW_COLUMNS), differences
     )
@@ -334,9 +333,11 @@ def manifest_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def input_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fingerprint of the Silver files as they are now against the one that each check of the dense run expected."""
     report = J.ensure_dense(spark, prepare_inputs(base_dir))
+    actual = FP.dataset_fingerprint(spark, report["silver_path"])
     return spark.createDataFrame(
-        [(c["check_name"], c["expected_fingerprint"], c["actual_fingerprint"], c["passed"]) for c in report["input_checks"]],
+        [(c["check_name"], c["expected_fingerprint"], actual, c["expected_fingerprint"] == actual) for c in report["input_checks"]],
         "check_name string, expected_fingerprint string, actual_fingerprint string, passed boolean",
     )
 

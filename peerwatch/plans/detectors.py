@@ -64,11 +64,13 @@ def run_dense(
     root = runs.inputs_root(spark, *inputs.identity())
     run_id, run_dir = runs.new_run_dir(root, f"dense-{profile.name}")
 
-    # The wide cell table is written once; all Gold tables are projections of it.
+    # The wide cell table is written once; the other Gold tables are projections of it. It leaves out cells without a
+    # peer, which the grid has too.
+    grid = D.dense_grid(silver, inputs.period, profile.fare_per_mile_minimum_distance)
     cells_path = sinks.write_table(D.dense_cells(silver, inputs.period, profile), f"{run_dir}/_cells")
     cells = spark.read.parquet(cells_path)
     paths = {
-        "zone_hour_metrics": sinks.write_table(cells.select(*D.GRID_COLUMNS), f"{run_dir}/zone_hour_metrics"),
+        "zone_hour_metrics": sinks.write_table(grid, f"{run_dir}/zone_hour_metrics"),
         "zone_hour_scored_metrics": sinks.write_table(D.scored_cells(cells), f"{run_dir}/zone_hour_scored_metrics"),
         "payment_distribution_metrics": sinks.write_table(D.payment_shares(cells), f"{run_dir}/payment_distribution_metrics"),
         "payment_method_shifts": sinks.write_table(D.payment_shifts(cells), f"{run_dir}/payment_method_shifts"),
@@ -129,6 +131,7 @@ def run_sparse(
     started = time.monotonic()
     prep = ensure_prepared(spark, inputs)
     silver, before = guarded_silver(spark, prep, expected_fingerprint)
+    C.require_passed(C.period_check(silver, inputs.period), "Silver has pickups outside the period")
     root = runs.inputs_root(spark, *inputs.identity())
     run_id, run_dir = runs.new_run_dir(root, f"sparse-{profile.name}")
     paths = {

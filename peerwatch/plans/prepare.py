@@ -59,16 +59,14 @@ def read_zones(spark: SparkSession, inputs: PrepareInputs) -> DataFrame:
     return spark.read.parquet(inputs.zones_path)
 
 
-def verify_manifest(spark: SparkSession, root: str, inputs: PrepareInputs, run_dir: str) -> tuple[str, DataFrame]:
+def verify_manifest(spark: SparkSession, root: str, inputs: PrepareInputs) -> tuple[str, DataFrame]:
     """Pin the input fingerprints on the first run; later runs must match them exactly."""
-    staged = f"{run_dir}/input_fingerprints"
-    FP.file_fingerprints(spark, inputs.datasets()).write.mode("errorifexists").parquet(staged)
-    current = spark.read.parquet(staged)
+    current = FP.file_fingerprints(spark, inputs.datasets())
     manifest_path = f"{root}/manifest"
     pinned = FP.read_manifest(spark, manifest_path)
     if pinned is None:
         FP.pin_manifest(spark, manifest_path, current)
-        return "created", FP.manifest_drift(current, None)
+        return "created", FP.manifest_drift(FP.read_manifest(spark, manifest_path), None)
     drift = FP.manifest_drift(current, pinned)
     changed = drift.where(F.col("status") != "preserved").limit(5).collect()
     C.require(not changed, f"inputs differ from the pinned manifest: {[r.asDict() for r in changed]}")
@@ -84,7 +82,7 @@ def run_preparation(spark: SparkSession, inputs: PrepareInputs, stop_after: str
     C.require_passed(C.zone_lookup_check(zones, inputs.expected_zone_rows), "zone lookup check failed")
 
     run_id, run_dir = runs.new_run_dir(root, JOB)
-    manifest_status, _ = verify_manifest(spark, root, inputs, run_dir)
+    manifest_status, _ = verify_manifest(spark, root, inputs)
 
     numbered = with_source_row_number(raw_plain)
     evaluated = Q.evaluate_trips(numbered, zones, inputs.period, inputs.record_prefix).persist(
@@ -110,7 +108,7 @@ def run_preparation(spark: SparkSession, inputs: PrepareInputs, stop_after: str
     C.require(bool(conservation["conserved"]), f"row conservation failed: {conservation}")
     silver_fingerprint = FP.dataset_fingerprint(spark, silver_path)
 
-    after = FP.manifest_drift(FP.file_fingerprints(spark, inputs.datasets()), spark.read.parquet(f"{root}/manifest"))
+    after = FP.manifest_drift(FP.file_fingerprints(spark, inputs.datasets()), FP.read_manifest(spark, f"{root}/manifest"))
     moved = after.where(F.col("status") != "preserved").limit(5).collect()
     C.require(not moved, f"inputs changed during the run: {[r.asDict() for r in moved]}")
 

@@ -1,7 +1,6 @@
 """Merging reviewer actions into a written review queue.
 
-The merged state is a pure function of the queue and all actions received so far (latest decision
-per alert), so applying the same actions again, in any order or in several batches, writes the
+Every application takes the state before it into account and keeps the later decision of each alert, so applying the same actions again, in any order or in several batches, writes the
 same table. Each application writes a new version next to the queue and moves the pointer;
 actions for alert ids that are not in the queue are written aside for follow-up.
 """
@@ -18,6 +17,14 @@ from peerwatch.sources import storage
 
 def apply_review_updates(spark: SparkSession, queue_path: str, updates: DataFrame, state_root: str) -> dict:
     queue = spark.read.parquet(queue_path)
+    before = storage.read_text(spark, f"{state_root}/CURRENT")
+    if before:
+        folder = f"{state_root}/versions/{before.strip()}"
+        decided = spark.read.parquet(f"{folder}/review_state").where("last_update_id is not null")
+        decided = decided.withColumnsRenamed({"last_update_id": "update_id", "last_updated_at": "updated_at"})
+        unknown = spark.read.parquet(f"{folder}/unknown_alert_updates")
+        for earlier in (decided, unknown):
+            updates = updates.unionByName(earlier, allowMissingColumns=True)
     version = uuid.uuid4().hex[:12]
     merged_path = f"{state_root}/versions/{version}/review_state"
     orphans_path = f"{state_root}/versions/{version}/unknown_alert_updates"

@@ -9,6 +9,7 @@ the source, as they are not data.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,14 +64,16 @@ def manifest_key(*parts: str) -> str:
 
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame | None:
-    if not storage.exists(spark, manifest_path + "/_SUCCESS"):
-        return None
-    return spark.read.parquet(manifest_path)
+    """The pinned manifest, or None; one that was not written to its end does not count."""
+    version = storage.read_text(spark, f"{manifest_path}/CURRENT")
+    return spark.read.parquet(f"{manifest_path}/{version.strip()}") if version else None
 
 
 def pin_manifest(spark: SparkSession, manifest_path: str, current: DataFrame) -> None:
-    """Write the first manifest; later runs only read it."""
-    current.coalesce(1).write.mode("errorifexists").parquet(manifest_path)
+    """Write the first manifest beside any unfinished one, then point to it; later runs only read it."""
+    version = uuid.uuid4().hex
+    current.coalesce(1).write.mode("errorifexists").parquet(f"{manifest_path}/{version}")
+    storage.write_text(spark, f"{manifest_path}/CURRENT", version)
 
 
 def manifest_drift(current: DataFrame, pinned: DataFrame | None) -> DataFrame:

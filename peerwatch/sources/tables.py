@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Row-number offsets are broadcast while the input has at most this many files.
-MAX_BROADCAST_FILES = 200_000
-
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -23,25 +20,19 @@ def with_source_row_number(df: DataFrame, column: str = "source_row_number") ->
     """Number the rows of a Parquet scan from 1 in file order, files taken in path order.
 
     The number is the row's position inside its file (``_metadata.row_index``) plus the rows of all
-    files with a smaller path. The per-file offsets form a table with one row per file, which is
-    broadcast while the file count is small; the data rows are never shuffled for this.
+    files with a smaller path. The per-file offsets form a table with one row per file, and Spark chooses
+    how to join it by its size.
     """
-    files = df.inputFiles()
     meta = df.select(
         "*",
         F.col("_metadata.file_path").alias("_file_path"),
         F.col("_metadata.row_index").alias("_row_index"),
     )
-    if len(files) <= 1:
-        numbered = meta.withColumn(column, F.col("_row_index") + 1)
-        return numbered.drop("_file_path", "_row_index")
     counts = meta.groupBy("_file_path").agg(F.count(F.lit(1)).alias("_file_rows"))
     ordered = Window.orderBy("_file_path").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_file_path", F.coalesce(F.sum("_file_rows").over(ordered), F.lit(0)).alias("_file_offset")
     )
-    if len(files) <= MAX_BROADCAST_FILES:
-        offsets = F.broadcast(offsets)
     numbered = meta.join(offsets, "_file_path").withColumn(
         column, F.col("_file_offset") + F.col("_row_index") + 1
     )

@@ -72,7 +72,7 @@ def _number_batch(spark: SparkSession, layout: StreamLayout, batch: DataFrame, b
     files = batch.groupBy("_file_path").agg(
         F.count(F.lit(1)).alias("rows"), F.max("_file_time").alias("_file_time")
     )
-    ordered = Window.orderBy("_file_time", "_file_path").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = Window.orderBy("_file_path").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("offset", F.lit(earlier) + F.coalesce(F.sum("rows").over(ordered), F.lit(0)))
     numbered = batch.join(F.broadcast(files.select("_file_path", "offset")), "_file_path").withColumn(
         "source_row_number", F.col("offset") + F.col("_row_index") + 1
@@ -110,6 +110,9 @@ def process_batch(
     on_commit=None,
 ) -> None:
     if storage.exists(spark, layout.marker(batch_id)):
+        # Committed, but the run may have stopped before what follows a commit was done.
+        if on_commit is not None:
+            on_commit(batch_id)
         return
     numbered, files = _number_batch(spark, layout, batch, batch_id)
     files.write.mode("overwrite").parquet(layout.batch_dir("files", batch_id))
