@@ -33,6 +33,8 @@ _MARKS = "+(. -@"
 SAME_DIGITS = 7
 NEIGHBOUR_WEIGHT = 0.2
 SAME_WEIGHT = 5.0
+#: By its shape alone, no mention is more likely data than not; neighbours cannot make up for this much.
+SHAPE_DOUBT = 0.5
 #: No shape makes a label less likely than this.
 LEAST_SHARE = 0.02
 ROUNDS = 10
@@ -92,7 +94,9 @@ def learn_potentials(documents: DataFrame) -> np.ndarray:
     for r in shapes.groupBy("shape", "label").agg(F.sum("n").alias("n")).collect():
         counts[r["shape"], r["label"]] = r["n"]
     shares = (counts + 1 / counts.shape[1]) / (counts.sum(1, keepdims=True) + 1)
-    return np.log(np.maximum(shares, LEAST_SHARE))
+    own = np.log(np.maximum(shares, LEAST_SHARE))
+    own[:, 1:] = np.minimum(own[:, 1:], own[:, :1] - SHAPE_DOUBT)
+    return own
 
 
 def _links(texts: list[str]) -> list[tuple[int, int, float]]:
