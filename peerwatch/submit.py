@@ -1,6 +1,6 @@
 """Run a job from the command line or with spark-submit.
 
-    spark-submit peerwatch/submit.py prepare --trips TRIPS --zones ZONES [--start DATE --end DATE]
+    PYTHONPATH=. spark-submit peerwatch/submit.py prepare --trips TRIPS --zones ZONES [--start DATE --end DATE]
 
 ``prepare`` checks and splits the trips, ``dense`` and ``sparse`` look for anomalies in the prepared ones (and prepare
 them first where that is still to do). Outputs go to the folder that --output or ``spark.checkpoint.dir`` names. The job's report is
