@@ -10,7 +10,7 @@ position, and answers derived from those of a very similar set.
    indexed. Of a list, the entries whose positions and sizes rule the threshold out are skipped.
 4. Every set is first compared with one leading set of its lists. All sets similar to a leader
    share its answers, so that lists which hold one group are done. Only sets of different groups that
-   meet in a list are compared with each other.
+   meet in a list, and whose bit parities do not rule the threshold out, are compared with each other.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ FREQUENT_SHARE = 1000
 TEXTS = 2500
 #: The rank of frequent shingles in the order from rare to frequent; other ranks are counts up to here.
 LAST_RANK = 65535
+#: So many 64-bit words hold the parities of a set's shingles by bit. Sets that differ in n shingles differ in n bits at most.
+PARITY_WORDS = 8
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -163,6 +165,9 @@ def _keep(percent: int):
         kept = 100 * shared >= percent * sizes
         use = kept[text]
         text, shingle, rank = text[use], shingle[use], rank[use]
+        bits = 64 * PARITY_WORDS
+        place = (np.cumsum(kept) - 1)[text] * bits + (shingle % np.uint64(bits)).astype(np.int64)
+        parities = np.packbits(np.bincount(place, minlength=bits * int(kept.sum())) & 1).view(np.int64)
         order = np.lexsort((shingle, rank, text))
         ends = np.cumsum(np.where(kept, shared, 0)[kept])
         values = pa.array(shingle[order].view(np.int64))
@@ -171,6 +176,7 @@ def _keep(percent: int):
                 "set_key": keys[kept],
                 "size": sizes[kept],
                 "shingles": pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values),
+                "parities": pa.ListArray.from_arrays(np.arange(0, len(parities) + 1, PARITY_WORDS, dtype=np.int32), parities),
             }
         )
 
@@ -200,13 +206,13 @@ def _frequent(summaries: DataFrame) -> np.ndarray:
 
 
 def shared_sets(documents: DataFrame, summaries: DataFrame, percent: int, width: int) -> DataFrame:
-    """The distinct sets that may have a partner: set_key, size, and the shingles that other texts have too."""
+    """The distinct sets that may have a partner: set_key, size, the shingles that other texts have too, and their parities."""
     buckets = 4 * partitions(documents)
     frequent = documents.sparkSession.sparkContext.broadcast(_frequent(summaries))
     dealt = documents.select("text").mapInArrow(_deal(width, buckets, frequent), _PARTS)
     counted = dealt.groupBy("bucket").applyInArrow(_count, _PARTS)
-    kept = counted.groupBy("batch").applyInArrow(_keep(percent), "set_key long, size long, shingles array<long>")
-    return kept.groupBy("set_key").agg(F.first("size").alias("size"), F.first("shingles").alias("shingles"))
+    kept = counted.groupBy("batch").applyInArrow(_keep(percent), "set_key long, size long, shingles array<long>, parities array<long>")
+    return kept.groupBy("set_key").agg(*(F.first(c).alias(c) for c in ("size", "shingles", "parities")))
 
 
 def index_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -252,15 +258,24 @@ def _leader_pairs(met: DataFrame, tried: DataFrame | None) -> DataFrame:
     return best.select(F.col("set_key").alias("a"), "b")
 
 
-def _other_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets of different groups that can still be similar by the lists in which they meet."""
+def _other_pairs(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different groups that can still be similar by the lists in which they meet.
+
+    Sets of sizes n and m are similar if (100 + percent) d <= (100 - percent) (n + m), where d is the number of shingles that only
+    one of them has. The shingles of a single text and the parities that differ give a lower bound of d.
+    """
+    met = met.join(sets.select("set_key", (F.col("size") - F.size("shingles")).alias("alone"), "parities"), "set_key")
     left, right = (
-        met.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_key", "size", "position", "root")))
+        met.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("set_key", "size", "position", "root", "alone", "parities")))
         for side in "ab"
     )
+    differ = F.col("alone_a") + F.col("alone_b")
+    for k in range(PARITY_WORDS):
+        differ += F.bit_count(F.get("parities_a", F.lit(k)).bitwiseXOR(F.get("parities_b", F.lit(k))))
     a, b, i, j = (F.col(c) for c in ("size_a", "size_b", "position_a", "position_b"))
     before, after = F.least(i, j) + 1, F.least(a - i, b - j) - 1
     possible = (F.col("root_a") < F.col("root_b")) & ((before + after) * (100 + percent) >= (a + b) * percent)
+    possible &= differ * (100 + percent) <= (a + b) * (100 - percent)
     pairs = left.join(right, (left["shingle"] == right["shingle"]) & possible)
     counted = pairs.groupBy(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).agg(
         F.count(F.lit(1)).alias("met"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b")
@@ -270,7 +285,7 @@ def _other_pairs(met: DataFrame, percent: int) -> DataFrame:
     return counted.where(most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
 
 
-def similar_sets(sets: DataFrame, percent: int = THRESHOLD_PERCENT, leader_rounds: int = 3) -> DataFrame:
+def similar_sets(sets: DataFrame, percent: int = THRESHOLD_PERCENT, leader_rounds: int = 2) -> DataFrame:
     """Links (a, b) between set keys whose components are those of all similar pairs."""
     entries = stored(index_lists(sets, percent), "entries")
     links = tried = None
@@ -279,7 +294,7 @@ def similar_sets(sets: DataFrame, percent: int = THRESHOLD_PERCENT, leader_round
         tried = pairs if tried is None else tried.union(pairs)
         found = _verified(pairs, sets, percent)
         links = stored(found if links is None else links.union(found), "links")
-    return links.union(_verified(_other_pairs(_with_groups(entries, links), percent), sets, percent))
+    return links.union(_verified(_other_pairs(_with_groups(entries, links), sets, percent), sets, percent))
 
 
 def group_similar_texts(
