@@ -10,6 +10,7 @@ settles the labels of a text together.
 from __future__ import annotations
 
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,14 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerwatch.llm.spans import overlap_test
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+_NAME_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_MENTION = re.compile(r"[^\s@]+@[^\s@]+|\+?\(?[0-9][0-9().\x20-]{5,}[0-9]")
+_MENTION = re.compile(r"(?<![^\s@])[^\s@]+@[^\s@]+|\+?\(?[0-9][0-9().\x20-]{5,}[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _MARKS = "+(. -@"
 
@@ -45,13 +49,27 @@ def _luhn(digits: str) -> bool:
     return (total + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])) % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    return int(digits.lstrip("0")[:4] or 0) <= 255
+
+
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address. Each is found from its @ on, so that long words without one cost no more than others."""
+    done = 0
+    for m in _DOMAIN.finditer(text):
+        since = max(done, text.rfind("@", done, m.start()) + 1)
+        start = since + len(text[since : m.start()].rstrip(_NAME_CHARACTERS))
+        if start < m.start():
+            done = m.end()
+            yield start, done
+
+
 def known_data(text: str) -> list[Span]:
     """Kind number, start and end of personal data in full form, by kind and start."""
-    found = []
-    if "@" in text:
-        found += [(0, m.start(), m.end()) for m in _EMAIL.finditer(text)]
+    found = [(0, start, end) for start, end in _emails(text)]
     if _DIGIT.search(text):
-        found += [(1, m.start(), m.end()) for m in _IP.finditer(text) if max(map(int, m[0].split("."))) <= 255]
+        found += [(1, m.start(), m.end()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -70,9 +88,9 @@ def _shape(mention: str) -> int:
 def _mentions(text: str, known: list[Span]) -> list[tuple[int, int, int]]:
     """Start, end and label of each mention: 0 for none, else one more than its kind. Known data are mentions."""
     found = [(s, e, k + 1) for k, s, e in known]
-    taken = sorted((s, e) for _, s, e in known)
+    taken = overlap_test((s, e) for _, s, e in known)
     for m in _MENTION.finditer(text) if "@" in text or _DIGIT.search(text) else ():
-        if not any(s < m.end() and m.start() < e for s, e in taken):
+        if not taken(m.start(), m.end()):
             found.append((m.start(), m.end(), 0))
     return sorted(found)
 

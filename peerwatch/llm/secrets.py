@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerwatch.llm.spans import overlap_test
 from peerwatch.llm.stored import stored
 
 KINDS = ("assign", "access", "hex", "token")
@@ -47,9 +48,10 @@ def known_secrets(text: str) -> list[tuple[int, int, int, str]]:
 def random_tokens(text: str, known: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
     """Long tokens with at least six digits among letters that no secret of a known form covers."""
     found = []
+    covered = overlap_test((s, e) for s, _, e, _ in known)
     for m in _LONG.finditer(text):
         digits, letters = len(_DIGITS.findall(m[0])), len(_UPPER.findall(m[0])) + len(_LOWER.findall(m[0]))
-        if digits >= 6 and letters >= 6 and not any(s < m.end() and m.start() < e for s, _, e, _ in known):
+        if digits >= 6 and letters >= 6 and not covered(m.start(), m.end()):
             found.append((m.start(), 3, m.end(), m[0]))
     return found
 
