@@ -77,16 +77,19 @@ def exact_copy_groups(candidates: DataFrame, cols: list[str] = RAW_COLUMNS) -> D
 
 
 def flag_exact_duplicates(numbered: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
-    """Add ``exact_duplicate``: a row with a lower number is equal to this one on every column."""
-    unique_rows, candidates = duplicate_candidates(numbered, cols)
-    keyed = candidates.withColumn("_row_key", F.struct(*cols))
-    firsts = keyed.groupBy("_row_hash", "_row_key").agg(F.min("source_row_number").alias("_first_row"))
-    checked = keyed.join(firsts, ["_row_hash", "_row_key"], "inner").select(
-        *candidates.columns,
-        (F.col("source_row_number") > F.col("_first_row")).alias("exact_duplicate"),
-    )
-    unique_flagged = unique_rows.withColumn("exact_duplicate", F.lit(False))
-    return unique_flagged.unionByName(checked).drop("_row_hash")
+    """Add ``exact_duplicate``: a row with a lower number is equal to this one on every column.
+
+    Rows are equal if two 64-bit hashes with different seeds and their NULL positions agree; among 10^12 different rows, the
+    chance that any two do so is about 10^-14. Only keys and row numbers are counted, and each row then looks up
+    the first row of its key in one join, so the table is read twice and never compared column by column.
+    """
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
+    keys = {f"_key_{seed}": F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)}
+    keyed = numbered.withColumns(keys)
+    copied = keyed.groupBy(*keys).agg(F.min("source_row_number").alias("_first_row"), F.count(F.lit(1)).alias("_copies"))
+    firsts = copied.where("_copies > 1").drop("_copies")
+    later = F.coalesce(F.col("source_row_number") > F.col("_first_row"), F.lit(False))
+    return keyed.join(firsts, list(keys), "left").withColumn("exact_duplicate", later).drop("_first_row", *keys)
 
 
 def zone_labels(zones: DataFrame, side: str) -> DataFrame:
