@@ -24,7 +24,7 @@ def ranked(df: DataFrame, rank_col: str, block: Column, order: list[Column]) ->
     inside = Window.partitionBy("_block").orderBy(*order)
     numbered = with_block.withColumn("_inside", F.row_number().over(inside))
     return (
-        numbered.join(F.broadcast(offsets), "_block")
+        numbered.join(offsets, "_block")
         .withColumn(rank_col, (F.col("_offset") + F.col("_inside")).cast("int"))
         .drop("_block", "_offset", "_inside")
     )
@@ -44,7 +44,7 @@ def running_totals(df: DataFrame, block: Column, order: list[Column], values: di
     )
     inside = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     numbered = with_block.withColumns({f"_in_{k}": F.sum(v).over(inside) for k, v in values.items()})
-    joined = numbered.join(F.broadcast(offsets), "_block")
+    joined = numbered.join(offsets, "_block")
     return joined.withColumns({k: F.col(f"_off_{k}") + F.col(f"_in_{k}") for k in values}).drop(
         "_block", *[f"_off_{k}" for k in values], *[f"_in_{k}" for k in values]
     )
@@ -62,5 +62,5 @@ def previous_max(df: DataFrame, block: Column, order: Column, value: Column, out
     carried = per_block.select("_block", F.max("_block_max").over(earlier).alias("_carried"))
     inside = Window.partitionBy("_block").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_block.withColumn("_local", F.max("_value").over(inside))
-    joined = local.join(F.broadcast(carried), "_block")
+    joined = local.join(carried, "_block")
     return joined.withColumn(out, F.greatest("_carried", "_local")).drop("_block", "_value", "_carried", "_local")
