@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -92,12 +92,18 @@ def _numbers(steps: bytes) -> np.ndarray:
 
 
 def _deal(width: int, buckets: int, frequent: Broadcast):
-    """Send each Arrow batch's shingles to buckets by value, and its frequent ones with a list of its sets."""
+    """Send each Arrow batch's shingles to buckets by value, and its frequent ones with a list of its sets.
+
+    A batch is named by its partition and its number there: batches of different partitions may hold the same sets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hot, seen = frequent.value, set()
+        partition, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS):
+                name, home = (partition << 32) + number, (partition + number) % buckets
+                number += 1
                 fresh = {}
                 for s in shingle_sets(batch.column(0).slice(at, TEXTS), width):
                     if len(s) and (key := _set_key(s)) not in seen:
@@ -106,11 +112,10 @@ def _deal(width: int, buckets: int, frequent: Broadcast):
                 if not fresh:
                     continue
                 keys, sizes = np.array(list(fresh), np.int64), np.array([len(s) for s in fresh.values()])
-                name = int(mix(keys.view(np.uint64)).sum().view(np.int64))
                 shingles, texts = np.concatenate(list(fresh.values())), np.repeat(np.arange(len(keys)), sizes)
                 often = np.isin(shingles, hot)
-                rows = [(name % buckets, name, 0, keys.tobytes(), sizes.astype(np.int64).tobytes(), None)]
-                rows.append((name % buckets, name, 1, _steps(texts[often]), shingles[often].tobytes(), None))
+                rows = [(home, name, 0, keys.tobytes(), sizes.astype(np.int64).tobytes(), None)]
+                rows.append((home, name, 1, _steps(texts[often]), shingles[often].tobytes(), None))
                 shingles, texts = shingles[~often], texts[~often]
                 bucket = (shingles >> np.uint64(20)) % np.uint64(buckets)
                 order = np.argsort(bucket.astype(np.uint32), kind="stable")

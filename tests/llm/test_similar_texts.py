@@ -55,6 +55,14 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
 
 
+def test_partitions_with_the_same_texts(spark):
+    a, b = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "ab")
+    rows = list(enumerate([a, b, b, a]))
+    parts = spark.sparkContext.parallelize([(i, t, None, "x") for i, t in rows], 2)
+    found = group_similar_texts(spark.createDataFrame(parts, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(rows)
+
+
 def test_no_rows(spark):
     assert group_similar_texts(spark.createDataFrame([], SCHEMA)).count() == 0
 
