@@ -3,7 +3,8 @@
 The text of a page is gathered by its root-to-leaf tag paths. A path scores high if its nodes hold much text and much
 punctuation, as running text does and menus do not. Scores are smoothed over neighbouring text in page order, both ratios
 are fused, and paths above a threshold hold the content. The article is the smallest element around all their nodes,
-without the parts that its markup names as something else (menus, notices, adverts, forms, comments and the like).
+without the parts that its markup names as something else (menus, notices, adverts, forms, comments and the like). A name
+does not count if the element holds most of the page's content.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ _MARKUP = re.compile(
     r"|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\">])*)>",
     re.S | re.I,
 )
-_NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？…]")
 
 #: Elements without content of their own.
@@ -43,28 +45,64 @@ OTHER_NAMES = frozenset(
     "modal overlay newsletter subscribe signup login search share sharing social related recommended comment comments "
     "disqus replies respond pagination pager toolbar complementary contentinfo dialog disclaimer gdpr form".split()
 )
+#: Words that say where such a part is, as in site-footer. With any other word a name says something else, as has-sidebar does.
+PLACES = frozenset("site page main top bottom left right primary secondary global".split())
+#: Names of parts that hold running text of their own, so that much content does not speak against the name.
+REPLIES = frozenset("comment comments disqus replies respond".split())
 #: A start tag that ends an open element of the same kind.
 CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
+#: Whether an element's text counts, is left out for a name, or is never shown as part of an article.
+SHOWN, NAMED, HIDDEN = range(3)
 SMOOTHING = (0.25, 0.5, 0.25)
 THRESHOLD = 0.25
 
 
-def _is_other(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in OTHER or (tag == "header" and not inside_article) or re.search(r"\bhidden\b", attributes, re.I):
+def _attributes(text: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTE.finditer(text)))}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    if "hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true":
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
-        return False
-    words = " ".join("".join(m) for m in _NAMED.findall(attributes))
-    words = re.sub(r"([a-z])([A-Z])", r"\1 \2", words)
-    return any(w in OTHER_NAMES for w in re.split(r"[^a-z]+", words.lower()))
+    return bool(_NOT_SHOWN.search(attributes.get("style", "")))
+
 
+def _other_names(attributes: dict[str, str]) -> set[str]:
+    """The words by which an element is named as no part of an article."""
+    found = set(re.split(r"[^a-z]+", attributes.get("aria-label", "").lower())) & OTHER_NAMES
+    for token in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split():
+        words = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", token).lower())) - {""}
+        if words <= OTHER_NAMES | PLACES:
+            found |= words & OTHER_NAMES
+    return found
 
-def text_blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
-    """The blocks of text of a page, in order: the numbers of the elements around it, its tag path, its text."""
+
+def text_blocks(page: str, overruled: frozenset[int] = frozenset()) -> tuple[list[tuple[tuple[int, ...], str, str]], frozenset[int]]:
+    """The blocks of text of a page, in order: the numbers of the elements around it, its tag path, its text.
+
+    Also returns the numbers of the elements that hold most of the page's letters and were left out for their names. The names
+    of the elements in `overruled` do not count.
+    """
     blocks: list[tuple[tuple[int, ...], str, str]] = []
-    stack: list[tuple[str, int, bool]] = []
+    stack: list[tuple[str, int, int]] = []
     pending: list[str] = []
-    number = at = 0
+    before: dict[int, int] = {}
+    inside: dict[int, int] = {}
+    number = at = letters = 0
+
+    def read(end: int) -> None:
+        nonlocal letters
+        left_out = stack[-1][2] if stack else SHOWN
+        if left_out != HIDDEN:
+            letters += len(page[at:end].strip())
+        if left_out == SHOWN:
+            pending.append(page[at:end])
+
+    def close(k: int) -> None:
+        for _, n, _ in stack[k:]:
+            if n in before:
+                inside[n] = letters - before[n]
+        del stack[k:]
 
     def flush() -> None:
         if stack and stack[-1][2]:
@@ -76,8 +114,7 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
             blocks.append((tuple(e[1] for e in around), "/".join(e[0] for e in around), text))
 
     for mark in _MARKUP.finditer(page):
-        if not (stack and stack[-1][2]):
-            pending.append(page[at : mark.start()])
+        read(mark.start())
         at = mark.end()
         tag = (mark[3] or "").lower()
         if not tag:
@@ -87,25 +124,36 @@ def text_blocks(page: str) -> list[tuple[tuple[int, ...], str, str]]:
         if mark[2]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
-                    del stack[k:]
+                    close(k)
                     break
         elif tag not in VOID and not mark[4].endswith("/"):
             if tag in CLOSES_ITSELF:
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == tag:
-                        del stack[k:]
+                        close(k)
                         break
                     if stack[k][0] not in INLINE:
                         break
-            other = bool(stack and stack[-1][2]) or _is_other(tag, mark[4], any(e[0] in ("article", "main") for e in stack))
-            stack.append((tag, number, other))
+            left_out = stack[-1][2] if stack else SHOWN
+            if left_out != HIDDEN:
+                attributes = _attributes(mark[4]) if mark[4] else {}
+                if tag in OTHER or (tag == "header" and not any(e[0] in ("article", "main") for e in stack)):
+                    left_out = HIDDEN
+                elif attributes and tag not in ("html", "body"):
+                    if _is_hidden(attributes):
+                        left_out = HIDDEN
+                    elif tag not in ("article", "main") and number not in overruled and (names := _other_names(attributes)):
+                        left_out = NAMED
+                        if not names & REPLIES:
+                            before[number] = letters
+            stack.append((tag, number, left_out))
             number += 1
-    if not (stack and stack[-1][2]):
-        pending.append(page[at:])
+    read(len(page))
     while stack and stack[-1][2]:
-        stack.pop()
+        close(len(stack) - 1)
     flush()
-    return blocks
+    close(0)
+    return blocks, frozenset(n for n, size in inside.items() if 2 * size > letters)
 
 
 def _smooth(values: list[float]) -> list[float]:
@@ -115,14 +163,10 @@ def _smooth(values: list[float]) -> list[float]:
     ]
 
 
-def main_text(page: str | None) -> str:
-    """The article of a page as one line of text; empty if there is none.
-
-    Character references are decoded, white space is turned into single spaces, and blocks are joined in page order.
-    """
-    blocks = text_blocks(page or "")
+def _content(blocks: list[tuple[tuple[int, ...], str, str]]) -> list[tuple[tuple[int, ...], str, str]]:
+    """The blocks whose tag paths score as running text."""
     if not blocks:
-        return ""
+        return []
     nodes: dict[str, int] = defaultdict(int)
     letters: dict[str, int] = defaultdict(int)
     marks: dict[str, int] = defaultdict(int)
@@ -137,7 +181,29 @@ def main_text(page: str | None) -> str:
     for (_, path, _), score in zip(blocks, fused):
         best[path] = max(best[path], score)
     least = THRESHOLD * max(fused)
-    around = [elements for elements, path, _ in blocks if best[path] >= least]
+    return [block for block in blocks if best[block[1]] >= least]
+
+
+def _overruled(page: str, named: frozenset[int]) -> frozenset[int]:
+    """Of the elements in `named`, those that hold most of the page's content, or of its article if the markup names one."""
+    blocks, _ = text_blocks(page, named)
+    content = _content([block for block in blocks if {"article", "main"} & set(block[1].split("/"))] or blocks)
+    letters = sum(len(text) for _, _, text in content)
+    return frozenset(n for n in named if 2 * sum(len(text) for elements, _, text in content if n in elements) > letters)
+
+
+def main_text(page: str | None) -> str:
+    """The article of a page as one line of text; empty if there is none.
+
+    Character references are decoded, white space is turned into single spaces, and blocks are joined in page order.
+    """
+    page = page or ""
+    blocks, named = text_blocks(page)
+    if named and (overruled := _overruled(page, named)):
+        blocks, _ = text_blocks(page, overruled)
+    if not blocks:
+        return ""
+    around = [elements for elements, _, _ in _content(blocks)]
     shared = 0
     while all(len(e) > shared and e[shared] == around[0][shared] for e in around):
         shared += 1
