@@ -128,22 +128,12 @@ def mix_sources(
     )
 
 
-_GAP = r"[ \x09-\x0D]"
-
-
 def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
-    """The documents as the mix takes them, with their own columns: a row for each time, cut where the mix ends.
+    """The documents as the mix takes them, with their own columns: a row for each time, always with the whole text.
 
+    The document at which the mix of a source ends is taken whole, so that a source exceeds its share by less than one document.
     `documents` should hold each doc_id once; `taken` is the result of mix_sources over them.
     """
-    size, words = F.col("_size"), F.col("_taken")
-    whole = F.array_repeat(size, F.floor(words / size).cast("int"))
-    shares = F.concat(whole, F.when(words % size > 0, F.array(words % size)).otherwise(F.array().cast("array<bigint>")))
-    takes = taken.where("taken > 0").select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
-    takes = takes.select("_id", "_size", F.explode(shares).alias("_words"))
-    pieces = F.split(F.regexp_replace("text", f"^{_GAP}+", ""), f"(?<={_GAP})(?!{_GAP})")
-    cut = F.when(F.col("_words") == size, F.col("text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), F.col("_words").cast("int")), "")
-    )
-    named = [cut.alias("text") if c == "text" else documents[c] for c in documents.columns]
-    return documents.join(takes, documents["doc_id"] == takes["_id"]).select(*named)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    takes = taken.where("taken > 0").select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), times)).alias("_time"))
+    return documents.join(takes, documents["doc_id"] == takes["_id"]).select(*(documents[c] for c in documents.columns))
