@@ -72,7 +72,7 @@ def _similarity(a: Column, b: Column) -> Column:
 
 
 def _small(df: DataFrame) -> DataFrame:
-    """The table, with a broadcast hint if it is known to be small."""
+    """The table, with a broadcast hint if it is known to be small. Only for columns of fixed width: lists can be of any length."""
     return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
 
 
@@ -98,7 +98,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
     starts = stored(starts, "window-starts")
 
     cut = F.transform("starts", lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"), F.slice(F.col("all"), s["start"] + 1, s["length"]).alias("of_window")))
-    held = texts.join(_small(starts), "doc_id").select("doc_id", "starts", F.explode(F.array(_shingles(F.col("text")))).alias("all"))
+    held = texts.join(starts, "doc_id").select("doc_id", "starts", F.explode(F.array(_shingles(F.col("text")))).alias("all"))
     windows = held.where("all is not null").select("doc_id", F.explode(cut).alias("w")).select("doc_id", "w.*")
     windows = stored(windows.where("size(of_window) > 0").withColumn("window_print", _fingerprint(F.col("of_window"))), "windows")
 
@@ -111,7 +111,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
         .select("doc_id", "start", "length", "item_id")
         .distinct()
     )
-    found = near.join(windows, ["doc_id", "start", "length"]).join(_small(items), "item_id")
+    found = near.join(windows, ["doc_id", "start", "length"]).join(items, "item_id")
     found = found.withColumn("similarity", _similarity(F.col("of_item"), F.col("of_window"))).where(F.col("similarity") >= least)
     best = F.max(F.struct(F.col("similarity"), -F.col("start"))).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
