@@ -15,8 +15,8 @@ from peerwatch.llm.stored import stored
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
-#: Of 64 bits, fingerprints of sets with this similarity differ in 13 on average; more than 20 are rare.
-RADIUS = 20
+#: Of 64 bits, fingerprints of sets with this similarity differ in 13 on average, and in more than 25 for about one pair in 7500.
+RADIUS = 25
 #: Up to so many rows of 24 bytes or less are sent to all executors; larger tables are joined by a shuffle.
 MOST_BROADCAST_ROWS = 1_000_000
 
@@ -52,7 +52,7 @@ def _fingerprint(shingles: Column) -> Column:
 
 
 def _blocks(fingerprint: Column) -> Column:
-    """The numbers of a fingerprint's RADIUS + 1 blocks of three bits (the last has what is left)."""
+    """The numbers of a fingerprint's RADIUS + 1 blocks of two bits (the last has what is left)."""
     width, count = 64 // (RADIUS + 1), RADIUS + 1
     cut = [
         F.shiftrightunsigned(fingerprint, k * width).bitwiseAND(F.lit((1 << (width if k < count - 1 else 64 - width * k)) - 1))
