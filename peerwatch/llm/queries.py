@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerwatch.llm import decontaminate, embedding_dups, language_id, ngram_join, page_text, personal_data, quality, secrets, source_mix, token_files
+from peerwatch.llm import decontaminate, embedding_dups, language_id, lexical_search, merkle, ngram_join, page_text, personal_data
+from peerwatch.llm import quality, secrets, sharding, source_mix, token_files
 from peerwatch.llm.stored import stored
 from peerwatch.sources.tables import read_table
 
@@ -98,3 +100,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     return language_id.identify_languages(read_table(spark, folder, "documents"), ~held_out, held_out=held_out)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proofs of all documents; a third of them are shown with their text in lower case, which the root must expose."""
+    shown = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, merkle.leaf_digest(text=F.translate("text", ascii_uppercase, ascii_lowercase)))
+    return merkle.prove_documents(read_table(spark, folder, "documents"), shown)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by its words."""
+    return lexical_search.search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes; there is no plan for a ninth."""
+    placed = sharding.shard_documents(read_table(spark, folder, "documents"), 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
