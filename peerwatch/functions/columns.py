@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def is_nonfinite(c: Column) -> Column:
     return F.coalesce(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(False))
 
 
+def any_nonfinite(columns: list[str]) -> Column:
+    """True if one of the columns is NaN or +-infinity. Times 0, such a value is NaN and any other is 0, so one sum tells."""
+    return F.isnan(reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0.0)) * 0 for c in columns]))
+
+
 def is_finite(c: Column) -> Column:
     """True when the value is non-NULL, not NaN and not infinite."""
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -43,7 +50,7 @@ def sunday_weekday(date: Column) -> Column:
 
 def sorted_values(arr: Column) -> Column:
     """The non-NULL elements of an array, ascending."""
-    return F.array_sort(F.array_compact(arr))
+    return F.sort_array(F.array_compact(arr))
 
 
 def median_of_sorted(sorted_arr: Column) -> Column:

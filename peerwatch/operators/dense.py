@@ -128,7 +128,7 @@ def _with_payment_baselines(cells: DataFrame) -> DataFrame:
     # Peers' shares per type, each sorted once, then the medians read from those sorted arrays.
     by_type = F.transform(
         F.sequence(F.lit(0), F.greatest(n_types - 1, F.lit(0))),
-        lambda i: F.array_sort(F.transform(F.col(PEERS), lambda p: F.get(p["payment_shares"], i))),
+        lambda i: F.sort_array(F.transform(F.col(PEERS), lambda p: F.get(p["payment_shares"], i))),
     )
     cells = cells.withColumn("_peer_shares_by_type", F.when(n_types > 0, by_type))
     raw = F.transform("_peer_shares_by_type", lambda a: median_of_sorted(a))

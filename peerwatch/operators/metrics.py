@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerwatch.functions.columns import is_finite, iso_weekday, ntz, sunday_weekday
+from peerwatch.operators.selection import exact_medians
 from peerwatch.presets import DEFAULT_PERIOD, Period
 
 CELL_KEYS = ["service_date", "hour_of_day", "PULocationID"]
@@ -145,25 +146,35 @@ def _sparse_measures() -> list[Column]:
         F.sum("total_amount").alias("gross_fare_total"),
         F.avg("total_amount").alias("gross_fare_per_trip"),
         F.count_if("_duration_ok").alias("duration_eligible_trips"),
-        F.median("_duration").alias("median_trip_duration_seconds"),
         F.count_if("_fpm_ok").alias("fare_per_mile_eligible_trips"),
-        F.median("_fpm").alias("median_fare_per_mile"),
     ]
 
 
+SPARSE_MEDIANS = {"median_trip_duration_seconds": "_duration", "median_fare_per_mile": "_fpm"}
+
+
 def daily_trip_metrics(silver: DataFrame) -> DataFrame:
-    """Per pickup date: volume, active zones, fares, and exact medians over eligible trips."""
+    """Per pickup date: volume, active zones, fares, and exact medians over eligible trips.
+
+    A date may hold any share of the trips: totals are added up per zone first, and the medians are found without
+    bringing a date's values together. ``silver`` is read twice.
+    """
     prepared = silver.withColumns(sparse_eligibility_columns())
-    daily = prepared.groupBy("pickup_date").agg(
-        F.countDistinct("PULocationID").cast("int").alias("active_pickup_zones"), *_sparse_measures()
+    zones = prepared.groupBy("pickup_date", "PULocationID").agg(*_sparse_measures())
+    totals = ["trip_count", "duration_eligible_trips", "fare_per_mile_eligible_trips"]
+    daily = zones.groupBy("pickup_date").agg(
+        F.count("PULocationID").cast("int").alias("active_pickup_zones"),
+        F.sum("gross_fare_total").alias("gross_fare_total"),
+        *[F.sum(c).alias(c) for c in totals],
     )
-    return daily.select(
+    medians = exact_medians(prepared, ["pickup_date"], SPARSE_MEDIANS)
+    return daily.join(medians, "pickup_date", "left").select(
         "pickup_date",
         sunday_weekday(F.col("pickup_date")).alias("weekday_number"),
         "trip_count",
         "active_pickup_zones",
         "gross_fare_total",
-        "gross_fare_per_trip",
+        (F.col("gross_fare_total") / F.col("trip_count")).alias("gross_fare_per_trip"),
         "duration_eligible_trips",
         "median_trip_duration_seconds",
         "fare_per_mile_eligible_trips",
@@ -180,6 +191,7 @@ def sparse_zone_hour_metrics(silver: DataFrame) -> DataFrame:
         F.min("pickup_borough").alias("pickup_borough"),
         F.min("pickup_zone").alias("pickup_zone"),
         *_sparse_measures(),
+        *[F.median(value).alias(name) for name, value in SPARSE_MEDIANS.items()],
     )
     return cells.select(
         "pickup_date",

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerwatch.functions.columns import (
+    any_nonfinite,
     is_nonfinite,
     ntz,
     whole_seconds_between,
@@ -76,20 +77,36 @@ def exact_copy_groups(candidates: DataFrame, cols: list[str] = RAW_COLUMNS) -> D
     )
 
 
-def flag_exact_duplicates(numbered: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+def copy_keys(cols: list[str] = RAW_COLUMNS) -> dict[str, Column]:
+    """Two 64-bit hashes of a row with different seeds, each over its values and a bit for every NULL.
+
+    Rows are taken as equal if both agree; among 10^12 different rows, the chance that any two do so is about 10^-14.
+    """
+    nulls = reduce(lambda a, b: a + b, [F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(cols)])
+    return {f"_key_{seed}": F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)}
+
+
+def copied_rows(numbered: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+    """The keys that several rows share, with the lowest row number of each.
+
+    Only keys and numbers are shuffled, after partial counts, so copies of one row that make up a large share of the table cost no more.
+    """
+    keys = copy_keys(cols)
+    counted = numbered.select("source_row_number", *[k.alias(n) for n, k in keys.items()]).groupBy(*keys)
+    found = counted.agg(F.min("source_row_number").alias("_first_row"), F.count(F.lit(1)).alias("_copies"))
+    return found.where("_copies > 1").drop("_copies")
+
+
+def flag_exact_duplicates(numbered: DataFrame, copied: DataFrame | None = None, cols: list[str] = RAW_COLUMNS) -> DataFrame:
     """Add ``exact_duplicate``: a row with a lower number is equal to this one on every column.
 
-    Rows are equal if two 64-bit hashes with different seeds and their NULL positions agree; among 10^12 different rows, the
-    chance that any two do so is about 10^-14. Only keys and row numbers are counted, and each row then looks up
-    the first row of its key in one join, so the table is read twice and never compared column by column.
+    ``copied`` is the table that ``copied_rows`` gives. Few rows have copies, so once it is written, Spark sees that it is small
+    and sends it to the rows instead of shuffling them.
     """
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in cols])
-    keys = {f"_key_{seed}": F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)}
-    keyed = numbered.withColumns(keys)
-    copied = keyed.groupBy(*keys).agg(F.min("source_row_number").alias("_first_row"), F.count(F.lit(1)).alias("_copies"))
-    firsts = copied.where("_copies > 1").drop("_copies")
+    keys = copy_keys(cols)
     later = F.coalesce(F.col("source_row_number") > F.col("_first_row"), F.lit(False))
-    return keyed.join(firsts, list(keys), "left").withColumn("exact_duplicate", later).drop("_first_row", *keys)
+    firsts = copied_rows(numbered, cols) if copied is None else copied
+    return numbered.withColumns(keys).join(firsts, list(keys), "left").withColumn("exact_duplicate", later).drop("_first_row", *keys)
 
 
 def zone_labels(zones: DataFrame, side: str) -> DataFrame:
@@ -126,7 +143,7 @@ def reject_rule_columns(period: Period) -> dict[str, Column]:
         "unknown_dropoff_zone": F.col("DOLocationID").isNotNull() & F.col("_dropoff_location").isNull(),
         "invalid_trip_distance": F.coalesce((dist < 0) | is_nonfinite(dist), F.lit(False)),
         "invalid_passenger_count": F.coalesce(~pax.between(0, 9), F.lit(False)),
-        "nonfinite_monetary_value": _any([is_nonfinite(F.col(c)) for c in MONEY_COLUMNS]),
+        "nonfinite_monetary_value": any_nonfinite(MONEY_COLUMNS),
         "exact_duplicate": F.col("exact_duplicate"),
     }
 
@@ -156,9 +173,10 @@ def evaluate_trips(
     zones: DataFrame,
     period: Period = DEFAULT_PERIOD,
     record_prefix: str = DEFAULT_RECORD_PREFIX,
+    copied: DataFrame | None = None,
 ) -> DataFrame:
     """Every raw row with ids, derived fields, zone labels, all 16 rule flags and joined codes."""
-    return evaluate_flagged(flag_exact_duplicates(numbered), zones, period, record_prefix)
+    return evaluate_flagged(flag_exact_duplicates(numbered, copied), zones, period, record_prefix)
 
 
 def evaluate_flagged(

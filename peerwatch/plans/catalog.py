@@ -1,7 +1,7 @@
 """Ready-made queries: each takes (spark, base_dir) and returns a DataFrame over the tables there.
 
 ``base_dir`` holds the tables as ``<name>.parquet``. Queries that need a written run (the jobs,
-fingerprints, audits) write under the session's shared work folder; all others are lazy plans.
+fingerprints, audits), and tables that a query reads several times, write under the session's shared work folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from peerwatch.plans import inputs
 from peerwatch.plans import prepare as P
 from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT
 from peerwatch.sources import fingerprints as FP
+from peerwatch.sources.staging import written
 from peerwatch.sources.tables import read_table, table_path
 
 # ------------------------------------------------------------------ contracts and preparation
@@ -88,7 +89,7 @@ def zone_quality_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _dense_cells(spark: SparkSession, base_dir: str, with_payments: bool = True) -> DataFrame:
-    return D.dense_cells(inputs.silver(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT, with_payments)
+    return D.dense_cells(inputs.review_trips(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT, with_payments)
 
 
 def zone_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def trip_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dense_zone_hour_grid(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.dense_grid(inputs.silver(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT.fare_per_mile_minimum_distance)
+    return D.dense_grid(inputs.review_trips(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT.fare_per_mile_minimum_distance)
 
 
 def dense_scored_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +121,7 @@ def dense_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dense_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.dense_review_queue(dense_alerts(spark, base_dir))
+    return A.dense_review_queue(written(dense_alerts(spark, base_dir), "dense-alerts"))
 
 
 def dense_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def dense_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_trip_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.daily_trip_metrics(inputs.silver(spark, base_dir))
+    return M.daily_trip_metrics(inputs.review_trips(spark, base_dir))
 
 
 def sparse_zone_hour_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,21 +160,22 @@ def sparse_numeric_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sparse_payment_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    silver = inputs.silver(spark, base_dir)
+    silver = inputs.review_trips(spark, base_dir)
     wide = S.sparse_payment_baselines_wide(M.sparse_payment_distribution(silver))
     return A.sparse_payment_alerts(wide, M.sparse_zone_hour_metrics(silver), SPARSE_DEFAULT)
 
 
 def _sparse_queue(silver: DataFrame) -> DataFrame:
-    """Both sparse alert kinds from one Silver plan, so its shuffles are shared."""
-    zone_hours = M.sparse_zone_hour_metrics(silver)
+    """Both sparse alert kinds in one queue. Ranking reads the alerts twice, so they are written first."""
+    zone_hours = written(M.sparse_zone_hour_metrics(silver), "zone-hours")
     numeric = A.sparse_numeric_alerts(S.sparse_peer_baselines(zone_hours), SPARSE_DEFAULT)
     wide = S.sparse_payment_baselines_wide(M.sparse_payment_distribution(silver))
-    return A.sparse_review_queue(numeric, A.sparse_payment_alerts(wide, zone_hours, SPARSE_DEFAULT))
+    payment = A.sparse_payment_alerts(wide, zone_hours, SPARSE_DEFAULT)
+    return A.sparse_review_queue(written(numeric, "numeric-alerts"), written(payment, "payment-alerts"))
 
 
 def sparse_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _sparse_queue(inputs.silver(spark, base_dir))
+    return _sparse_queue(inputs.review_trips(spark, base_dir))
 
 
 def sparse_alert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -217,7 +219,7 @@ def incident_top_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    silver = inputs.silver(spark, base_dir)
+    silver = inputs.review_trips(spark, base_dir)
     dense = A.dense_alerts(D.dense_cells(silver, DEFAULT_PERIOD, DENSE_DEFAULT), DENSE_DEFAULT)
     return E.profile_agreement(spark, dense, _sparse_queue(silver))
 
@@ -267,7 +269,7 @@ def alert_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dropoff_zone_volume_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return EP.dropoff_zone_volume_alerts(inputs.silver(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT)
+    return EP.dropoff_zone_volume_alerts(inputs.review_trips(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT)
 
 
 def arrival_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -430,7 +432,7 @@ def audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
 def threshold_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
     from peerwatch.plans.calibration import threshold_calibration as calibrate
 
-    return calibrate(spark, inputs.silver(spark, base_dir), read_table(spark, base_dir, "threshold_profiles"))
+    return calibrate(spark, inputs.review_trips(spark, base_dir), read_table(spark, base_dir, "threshold_profiles"))
 
 
 def prepare_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
