@@ -1,33 +1,35 @@
 """Validate raw trips read as a stream, with exactly-once appends to Silver and quarantine.
 
-The stream reads Parquet files from a landing folder in file order (``maxFilesPerTrigger`` sets
-the batch size). Each micro-batch is handled by ``foreachBatch``:
-
-1. rows are numbered after all rows of earlier batches (file registry of committed batches), files
-   taken in arrival order: modification time, then path (the order the file source reads them);
-2. exact copies are found against the keys of every earlier committed batch and inside the batch;
-3. the batch is evaluated with the same rules as the batch job;
-4. accepted rows, rejected rows, new first-copy keys, per-batch rule counts and zone-hour counts
-   are written into folders named by the batch id, replacing any partial attempt of that batch;
-5. a commit marker is written last. Readers only see committed batches.
-
-Spark's checkpoint re-runs an uncommitted batch after a restart, and step 4 makes that re-run
-replace, never duplicate, its rows. Rows are judged by their own pickup time, so late rows are
-never dropped.
+The stream itself carries only row keys and file names. Spark's state store remembers every key it has let through, on disk and
+spread over the cluster, so the cost of a batch follows the batch and not what came before. Each micro-batch is handled by ``foreachBatch``:
+
+1. the keys that are new to the stream and the files of the batch are written;
+2. the rows of these files are numbered after all earlier rows, the files of a batch in path order;
+3. a row is an exact copy if its key came in an earlier batch or with a lower number in this one;
+4. the rows are evaluated with the same rules as in the batch job, and accepted rows, rejected rows, rule counts and zone-hour counts are
+   written into folders named by the batch id, replacing any partial attempt of that batch;
+5. a commit marker with the last row number is written last. Readers only see committed batches.
+
+Spark's checkpoint re-runs an uncommitted batch after a restart with the same files and the same state, and step 4 makes that re-run
+replace, never duplicate, its rows. Rows are judged by their own pickup time, so late rows are never dropped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerwatch.operators import quality as Q
-from peerwatch.presets import DEFAULT_PERIOD, DEFAULT_RECORD_PREFIX, RAW_COLUMNS, TRIP_CONTRACT, Period
+from peerwatch.presets import DEFAULT_PERIOD, DEFAULT_RECORD_PREFIX, TRIP_CONTRACT, Period
 from peerwatch.sources import storage
+from peerwatch.sources.tables import with_source_row_number
 
-OUTPUTS = ["files", "seen", "silver", "quarantine", "rule_counts", "zone_hour_counts"]
+OUTPUTS = ["arrived", "copied", "silver", "quarantine", "rule_counts", "zone_hour_counts"]
+KEYS = ["_key_1", "_key_2"]
 
 
 class StopStream(RuntimeError):
@@ -65,37 +67,35 @@ def read_committed(spark: SparkSession, layout: StreamLayout, name: str, before:
     return spark.read.option("basePath", layout.output(name)).parquet(*paths)
 
 
-def _number_batch(spark: SparkSession, layout: StreamLayout, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """source_row_number = rows of earlier batches + rows of earlier files in this batch + row index + 1."""
-    registry = read_committed(spark, layout, "files", before=batch_id)
-    earlier = 0 if registry is None else (registry.agg(F.sum("rows")).collect()[0][0] or 0)
-    files = batch.groupBy("_file_path").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("_file_time").alias("_file_time")
-    )
-    ordered = Window.orderBy("_file_path").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("offset", F.lit(earlier) + F.coalesce(F.sum("rows").over(ordered), F.lit(0)))
-    numbered = batch.join(F.broadcast(files.select("_file_path", "offset")), "_file_path").withColumn(
-        "source_row_number", F.col("offset") + F.col("_row_index") + 1
-    )
-    return numbered.drop("_file_path", "_file_time", "_row_index", "offset"), files.drop("_file_time")
-
-
-def _flag_duplicates(spark: SparkSession, layout: StreamLayout, numbered: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """exact_duplicate against earlier batches' first copies and within the batch; new first-copy keys."""
-    keyed = numbered.withColumns({"_row_hash": Q.row_fingerprint(), "_row_key": F.struct(*RAW_COLUMNS)})
-    firsts = keyed.groupBy("_row_hash", "_row_key").agg(F.min("source_row_number").alias("_first_row"))
-    seen = read_committed(spark, layout, "seen", before=batch_id)
-    if seen is not None:
-        earlier = seen.select("_row_hash", "_row_key", F.lit(True).alias("_seen_before"))
-        firsts = firsts.join(earlier, ["_row_hash", "_row_key"], "left")
-    else:
-        firsts = firsts.withColumn("_seen_before", F.lit(False))
-    flagged = keyed.join(firsts, ["_row_hash", "_row_key"]).withColumn(
-        "exact_duplicate",
-        F.coalesce(F.col("_seen_before"), F.lit(False)) | (F.col("source_row_number") > F.col("_first_row")),
-    )
-    new_keys = firsts.where(~F.coalesce(F.col("_seen_before"), F.lit(False))).select("_row_hash", "_row_key")
-    return flagged.drop("_row_hash", "_row_key", "_first_row", "_seen_before"), new_keys
+def _arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
+    """A stream of the row keys that no earlier row had, and of a row for each file, which its first row brings along."""
+    reader = spark.readStream.schema(TRIP_CONTRACT)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = F.col("_metadata.file_path")
+    keys = Q.copy_keys()
+    row = F.struct(*[k.alias(n) for n, k in keys.items()], F.lit(None).cast("string").alias("file_path"))
+    file = F.struct(F.xxhash64(path).alias(KEYS[0]), F.xxhash64(F.lit(3), path).alias(KEYS[1]), path.alias("file_path"))
+    rows = F.when(F.col("_metadata.row_index") == 0, F.array(row, file)).otherwise(F.array(row))
+    return reader.parquet(landing_dir).select(F.inline(rows)).dropDuplicates(KEYS)
+
+
+def _numbered(spark: SparkSession, layout: StreamLayout, files: list[str], batch_id: int) -> DataFrame:
+    """The rows of the batch's files, numbered on from the last row of the batch before."""
+    if not files:
+        return spark.createDataFrame([], TRIP_CONTRACT).withColumn("source_row_number", F.lit(0).cast("long"))
+    earlier = int(storage.read_text(spark, layout.marker(batch_id - 1)) or 0) if batch_id else 0
+    rows = with_source_row_number(spark.read.schema(TRIP_CONTRACT).parquet(*files))
+    return rows.withColumn("source_row_number", F.col("source_row_number") + earlier)
+
+
+def _copied(numbered: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """For keys that several rows have or had: the first row that has it, or 0 if that came in an earlier batch."""
+    keyed = numbered.select("source_row_number", *[k.alias(n) for n, k in Q.copy_keys().items()])
+    counted = keyed.groupBy(*KEYS).agg(F.min("source_row_number").alias("_first_row"), F.count(F.lit(1)).alias("_copies"))
+    joined = counted.join(new_keys.select(*KEYS, F.lit(True).alias("_new")), KEYS, "left")
+    first = F.when(F.col("_new"), F.col("_first_row")).otherwise(F.lit(0)).cast("long")
+    return joined.where("_copies > 1 or _new is null").select(*KEYS, first.alias("_first_row"))
 
 
 def process_batch(
@@ -109,75 +109,93 @@ def process_batch(
     stop_at: tuple[int, str] | None = None,
     on_commit=None,
 ) -> None:
+    def write(df: DataFrame, name: str) -> DataFrame:
+        path = layout.batch_dir(name, batch_id)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    # The batch is read exactly once, as that is what moves the state store on.
+    arrived = write(batch, "arrived")
     if storage.exists(spark, layout.marker(batch_id)):
         # Committed, but the run may have stopped before what follows a commit was done.
         if on_commit is not None:
             on_commit(batch_id)
         return
-    numbered, files = _number_batch(spark, layout, batch, batch_id)
-    files.write.mode("overwrite").parquet(layout.batch_dir("files", batch_id))
-    flagged, new_keys = _flag_duplicates(spark, layout, numbered, batch_id)
-    new_keys.write.mode("overwrite").parquet(layout.batch_dir("seen", batch_id))
-    evaluated = Q.evaluate_flagged(flagged, zones, period, prefix)
-    silver = Q.silver_rows(evaluated)
-    silver.write.mode("overwrite").parquet(layout.batch_dir("silver", batch_id))
+    files = sorted(r.file_path for r in arrived.where("file_path is not null").select("file_path").collect())
+    numbered = _numbered(spark, layout, files, batch_id)
+    copied = write(_copied(numbered, arrived.where("file_path is null")), "copied")
+    evaluated = Q.evaluate_trips(numbered, zones, period, prefix, copied)
+    silver = write(Q.silver_rows(evaluated), "silver")
     if stop_at == (batch_id, "silver"):
         raise StopStream(f"stopped in batch {batch_id} after writing Silver")
-    Q.quarantine_rows(evaluated).write.mode("overwrite").parquet(layout.batch_dir("quarantine", batch_id))
-    Q.rule_counts(evaluated).write.mode("overwrite").parquet(layout.batch_dir("rule_counts", batch_id))
-    written = spark.read.parquet(layout.batch_dir("silver", batch_id))
-    counts = written.groupBy(
+    write(Q.quarantine_rows(evaluated), "quarantine")
+    write(Q.rule_counts(evaluated), "rule_counts")
+    counts = silver.groupBy(
         "pickup_date",
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
         F.col("PULocationID").alias("pickup_location_id"),
     ).agg(F.count(F.lit(1)).alias("trip_count"))
-    counts.write.mode("overwrite").parquet(layout.batch_dir("zone_hour_counts", batch_id))
-    storage.write_text(spark, layout.marker(batch_id), str(batch_id))
+    write(counts, "zone_hour_counts")
+    last = numbered.agg(F.max("source_row_number")).first()[0] if files else storage.read_text(spark, layout.marker(batch_id - 1))
+    storage.write_text(spark, layout.marker(batch_id), str(last or 0))
     if on_commit is not None:
         on_commit(batch_id)
     if stop_at == (batch_id, "commit"):
         raise StopStream(f"stopped after committing batch {batch_id}")
 
 
+#: Keys are kept on the executors' disks, with only the changes of a batch sent to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def run_validation_stream(
     spark: SparkSession,
     landing_dir: str,
     zones: DataFrame,
     layout: StreamLayout,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     period: Period = DEFAULT_PERIOD,
     prefix: str = DEFAULT_RECORD_PREFIX,
     stop_at: tuple[int, str] | None = None,
     on_commit=None,
 ) -> bool:
-    """Consume everything in the landing folder; returns False when the run was stopped on purpose."""
-    source = (
-        spark.readStream.schema(TRIP_CONTRACT)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-        .select(
-            *RAW_COLUMNS,
-            F.col("_metadata.file_path").alias("_file_path"),
-            F.col("_metadata.file_modification_time").alias("_file_time"),
-            F.col("_metadata.row_index").alias("_row_index"),
-        )
-    )
-    zones_static = zones
+    """Consume everything in the landing folder; returns False when the run was stopped on purpose.
+
+    Unless ``files_per_batch`` limits it, a batch takes all files that have arrived, and numbers their rows in path order whatever the
+    order of arrival. Files that arrive later get later numbers.
+    """
     stopped = {"on_purpose": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         try:
-            process_batch(spark, layout, batch, batch_id, zones_static, period, prefix, stop_at, on_commit)
+            process_batch(spark, layout, batch, batch_id, zones, period, prefix, stop_at, on_commit)
         except StopStream:
             stopped["on_purpose"] = True
             raise
 
-    query = (
-        source.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _settings(spark, STATE_SETTINGS):
+        query = (
+            _arrivals(spark, landing_dir, files_per_batch)
+            .writeStream.foreachBatch(handle)
+            .option("checkpointLocation", layout.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     except Exception:

@@ -27,9 +27,9 @@ def test_restarted_stream_matches_the_batch_job(spark, data_root, scratch):
     def refresh(batch_id: int) -> None:
         SA.refresh_dense_alerts(spark, layout, batch_id)
 
-    assert not SV.run_validation_stream(spark, landing, zones, layout, stop_at=(1, "silver"), on_commit=refresh)
-    assert SV.run_validation_stream(spark, landing, zones, layout, on_commit=refresh)
-    assert SV.committed_batches(spark, layout) == [0, 1, 2]
+    assert not SV.run_validation_stream(spark, landing, zones, layout, 1, stop_at=(1, "silver"), on_commit=refresh)
+    assert SV.run_validation_stream(spark, landing, zones, layout, 1, on_commit=refresh)
+    assert SV.committed_batches(spark, layout)[:3] == [0, 1, 2]
 
     evaluated = inputs.evaluated(spark, base)
     silver, quarantine = Q.silver_rows(evaluated), Q.quarantine_rows(evaluated)
@@ -53,3 +53,25 @@ def test_restarted_stream_matches_the_batch_job(spark, data_root, scratch):
     live = SA.current_alerts(spark, layout).select("alert_id")
     batch = A.dense_alerts(D.dense_cells(silver, profile=DENSE_DEFAULT), DENSE_DEFAULT).select("alert_id")
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
+
+
+def test_files_in_reverse_order_get_the_row_numbers_of_the_batch_job(spark, data_root, scratch):
+    """Files are written last one first; a second delivery repeats one of them whole."""
+    raw = inputs.raw_trips(spark, f"{data_root}/odd")
+    last = raw.agg(F.max("source_row_number")).first()[0]
+    landing = f"{scratch}/landing"
+    for part in (2, 1, 0):
+        rows = raw.where(F.col("source_row_number").between(part * last // 3 + 1, (part + 1) * last // 3))
+        rows.repartitionByRange(2, "source_row_number").sortWithinPartitions("source_row_number").select(*RAW_COLUMNS).write.parquet(f"{landing}/part={part}")
+    zones, layout = inputs.zones(spark, f"{data_root}/odd"), SV.StreamLayout(f"{scratch}/stream")
+    assert SV.run_validation_stream(spark, f"{landing}/*", zones, layout)
+    expected = Q.silver_rows(inputs.evaluated(spark, f"{data_root}/odd"))
+    streamed = SV.streamed_silver(spark, layout)
+    assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
+
+    accepted = expected.count()
+    spark.read.parquet(f"{landing}/part=1").write.parquet(f"{landing}/part=3")
+    assert SV.run_validation_stream(spark, f"{landing}/*", zones, layout)
+    assert SV.streamed_silver(spark, layout).count() == accepted
+    copies = SV.streamed_quarantine(spark, layout).where(F.col("source_row_number") > last)
+    assert copies.count() == copies.where("exact_duplicate").count() == spark.read.parquet(f"{landing}/part=1").count()
