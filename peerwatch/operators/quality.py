@@ -86,15 +86,19 @@ def copy_keys(cols: list[str] = RAW_COLUMNS) -> dict[str, Column]:
     return {f"_key_{seed}": F.xxhash64(F.lit(seed), nulls, *cols) for seed in (1, 2)}
 
 
-def copied_rows(numbered: DataFrame, cols: list[str] = RAW_COLUMNS) -> DataFrame:
-    """The keys that several rows share, with the lowest row number of each.
+def copied_rows(numbered: DataFrame, earlier: DataFrame | None = None, cols: list[str] = RAW_COLUMNS) -> DataFrame:
+    """The keys that several rows share, with the lowest row number of each, or 0 if the key is among those of ``earlier`` rows.
 
     Only keys and numbers are shuffled, after partial counts, so copies of one row that make up a large share of the table cost no more.
     """
     keys = copy_keys(cols)
     counted = numbered.select("source_row_number", *[k.alias(n) for n, k in keys.items()]).groupBy(*keys)
     found = counted.agg(F.min("source_row_number").alias("_first_row"), F.count(F.lit(1)).alias("_copies"))
-    return found.where("_copies > 1").drop("_copies")
+    if earlier is None:
+        return found.where("_copies > 1").drop("_copies")
+    seen = earlier.select(*keys).distinct().withColumn("_seen", F.lit(True))
+    first = F.when(F.col("_seen"), F.lit(0)).otherwise(F.col("_first_row")).cast("long")
+    return found.join(seen, list(keys), "left").where("_copies > 1 or _seen").select(*keys, first.alias("_first_row"))
 
 
 def flag_exact_duplicates(numbered: DataFrame, copied: DataFrame | None = None, cols: list[str] = RAW_COLUMNS) -> DataFrame:
@@ -105,7 +109,7 @@ def flag_exact_duplicates(numbered: DataFrame, copied: DataFrame | None = None,
     """
     keys = copy_keys(cols)
     later = F.coalesce(F.col("source_row_number") > F.col("_first_row"), F.lit(False))
-    firsts = copied_rows(numbered, cols) if copied is None else copied
+    firsts = copied_rows(numbered, cols=cols) if copied is None else copied
     return numbered.withColumns(keys).join(firsts, list(keys), "left").withColumn("exact_duplicate", later).drop("_first_row", *keys)
 
 

@@ -6,6 +6,9 @@ fingerprints, audits), and tables that a query reads several times, write under
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerwatch.operators import alerts as A
@@ -19,9 +22,11 @@ from peerwatch.operators import quality as Q
 from peerwatch.operators import review as R
 from peerwatch.operators import sparse as S
 from peerwatch.plans import detectors as J
+from peerwatch.plans import history as H
 from peerwatch.plans import inputs
 from peerwatch.plans import prepare as P
-from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT
+from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT, Period
+from peerwatch.session import work_root
 from peerwatch.sources import fingerprints as FP
 from peerwatch.sources.staging import written
 from peerwatch.sources.tables import read_table, table_path
@@ -439,3 +444,32 @@ def prepare_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     from peerwatch.plans.rerun import prepare_rerun as rerun
 
     return rerun(spark, prepare_inputs(base_dir))
+
+
+# ------------------------------------------------------------------ histories of several months
+
+
+def _month_files(base_dir: str) -> list[H.Delivery]:
+    return [H.Delivery(table_path(base_dir, "trip_records"), dt.date(2025, 3, 1)), H.Delivery(table_path(base_dir, "next_month_trips"), dt.date(2025, 4, 1))]
+
+
+#: March and the part of April that the second file covers.
+BOTH_MONTHS = Period(dt.date(2025, 3, 1), dt.date(2025, 4, 22))
+
+
+def _new_history(spark: SparkSession) -> str:
+    return f"{work_root(spark)}/peerwatch/histories/{uuid.uuid4().hex}"
+
+
+def multi_month_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean both monthly files as one history, run the dense detector with peers from both, and sum up each month."""
+    state = H.bring_up_to_date(spark, _new_history(spark), _month_files(base_dir), table_path(base_dir, "taxi_zones"), BOTH_MONTHS)
+    return H.months(spark, state)
+
+
+def monthly_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the April file into a history of March, and show what each table gained and lost."""
+    root, files, lookup = _new_history(spark), _month_files(base_dir), table_path(base_dir, "taxi_zones")
+    before = H.bring_up_to_date(spark, root, files[:1], lookup, DEFAULT_PERIOD)
+    after = H.bring_up_to_date(spark, root, files[1:], lookup, BOTH_MONTHS)
+    return H.table_changes(spark, before, after)

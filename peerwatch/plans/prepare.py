@@ -1,7 +1,7 @@
 """The preparation job: contracts, manifest, Silver, quarantine, quality report, conservation.
 
 Order of work: check the raw schema and the lookup (stop on failure), pin or verify the input
-manifest (stop on drift), evaluate every row once (persisted), write Silver and quarantine, count
+manifest (stop on drift), evaluate every row once and write the result, write Silver and quarantine from it, count
 rows back from the written tables, write the quality report, re-verify the inputs, and only then
 publish the run.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from peerwatch.plans import runs
 from peerwatch.presets import DEFAULT_PERIOD, DEFAULT_RECORD_PREFIX, ZONE_LOOKUP_SIZE, Period
 from peerwatch.sources import fingerprints as FP
 from peerwatch.sources import sinks
+from peerwatch.sources.staging import written
 from peerwatch.sources.tables import read_zone_csv, with_source_row_number
 
 JOB = "prepare"
@@ -85,24 +85,16 @@ def run_preparation(spark: SparkSession, inputs: PrepareInputs, stop_after: str
     manifest_status, _ = verify_manifest(spark, root, inputs)
 
     numbered = with_source_row_number(raw_plain)
-    evaluated = Q.evaluate_trips(numbered, zones, inputs.period, inputs.record_prefix).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        silver_path = sinks.write_table(Q.silver_rows(evaluated), f"{run_dir}/silver", ["source_row_number"])
-        if stop_after == "silver":
-            raise StoppedRun(f"stopped after writing {silver_path}")
-        quarantine_path = sinks.write_table(
-            Q.quarantine_rows(evaluated), f"{run_dir}/quarantine", ["source_row_number"]
-        )
-        report_rows = Q.quality_report(
-            evaluated, C.zone_lookup_check(zones, inputs.expected_zone_rows), len(raw_plain.columns), 0
-        )
-        report_path = f"{run_dir}/quality_report"
-        report_rows.coalesce(1).write.mode("errorifexists").json(report_path)
-        input_rows = evaluated.count()
-    finally:
-        evaluated.unpersist()
+    copied = written(Q.copied_rows(numbered), "copied-rows")
+    evaluated = written(Q.evaluate_trips(numbered, zones, inputs.period, inputs.record_prefix, copied), "evaluated-trips")
+    silver_path = sinks.write_table(Q.silver_rows(evaluated), f"{run_dir}/silver", ["source_row_number"])
+    if stop_after == "silver":
+        raise StoppedRun(f"stopped after writing {silver_path}")
+    quarantine_path = sinks.write_table(Q.quarantine_rows(evaluated), f"{run_dir}/quarantine", ["source_row_number"])
+    report_rows = Q.quality_report(evaluated, C.zone_lookup_check(zones, inputs.expected_zone_rows), len(raw_plain.columns), 0)
+    report_path = f"{run_dir}/quality_report"
+    report_rows.coalesce(1).write.mode("errorifexists").json(report_path)
+    input_rows = evaluated.count()
 
     conservation = row_conservation(spark, input_rows, silver_path, quarantine_path).collect()[0].asDict()
     C.require(bool(conservation["conserved"]), f"row conservation failed: {conservation}")
@@ -130,9 +122,9 @@ def run_preparation(spark: SparkSession, inputs: PrepareInputs, stop_after: str
     return report
 
 
-def row_conservation(spark: SparkSession, input_rows: int | DataFrame, silver_path: str, quarantine_path: str) -> DataFrame:
+def row_conservation(spark: SparkSession, input_rows: int | DataFrame, silver_path: str | list[str], quarantine_path: str) -> DataFrame:
     """Input rows against the rows read back from the written Silver and quarantine tables."""
-    silver = spark.read.parquet(silver_path).select("record_id")
+    silver = spark.read.parquet(*([silver_path] if isinstance(silver_path, str) else silver_path)).select("record_id")
     quarantine = spark.read.parquet(quarantine_path).select("record_id")
     counts = silver.select(F.lit(1).alias("_s"), F.lit(0).alias("_q"), "record_id").unionByName(
         quarantine.select(F.lit(0).alias("_s"), F.lit(1).alias("_q"), "record_id")

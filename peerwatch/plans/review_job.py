@@ -17,9 +17,9 @@ from peerwatch.sources import storage
 
 def apply_review_updates(spark: SparkSession, queue_path: str, updates: DataFrame, state_root: str) -> dict:
     queue = spark.read.parquet(queue_path)
-    before = storage.read_text(spark, f"{state_root}/CURRENT")
+    before = storage.read_pointer(spark, state_root)
     if before:
-        folder = f"{state_root}/versions/{before.strip()}"
+        folder = f"{state_root}/versions/{before}"
         decided = spark.read.parquet(f"{folder}/review_state").where("last_update_id is not null")
         decided = decided.withColumnsRenamed({"last_update_id": "update_id", "last_updated_at": "updated_at"})
         unknown = spark.read.parquet(f"{folder}/unknown_alert_updates")
@@ -30,12 +30,12 @@ def apply_review_updates(spark: SparkSession, queue_path: str, updates: DataFram
     orphans_path = f"{state_root}/versions/{version}/unknown_alert_updates"
     R.review_status_upsert(queue, updates).write.mode("errorifexists").parquet(merged_path)
     R.orphan_review_updates(updates, queue).write.mode("errorifexists").parquet(orphans_path)
-    storage.write_text(spark, f"{state_root}/CURRENT", version)
+    storage.write_pointer(spark, state_root, version)
     return {"version": version, "review_state": merged_path, "unknown_alert_updates": orphans_path}
 
 
 def current_review_state(spark: SparkSession, state_root: str) -> DataFrame | None:
-    version = storage.read_text(spark, f"{state_root}/CURRENT")
+    version = storage.read_pointer(spark, state_root)
     if not version:
         return None
-    return spark.read.parquet(f"{state_root}/versions/{version.strip()}/review_state")
+    return spark.read.parquet(f"{state_root}/versions/{version}/review_state")

@@ -32,13 +32,13 @@ def publish(spark: SparkSession, root: str, job: str, run_id: str, report: dict)
     """Write the run report, then point CURRENT at the run."""
     run_dir = f"{root}/{job}/runs/{run_id}"
     storage.write_text(spark, f"{run_dir}/run_report.json", json.dumps(report, sort_keys=True, default=str, indent=2))
-    storage.write_text(spark, f"{root}/{job}/CURRENT", run_id)
+    storage.write_pointer(spark, f"{root}/{job}", run_id)
 
 
 def current_run(spark: SparkSession, root: str, job: str) -> dict | None:
     """The report of the last published run of a job, or None."""
-    run_id = storage.read_text(spark, f"{root}/{job}/CURRENT")
+    run_id = storage.read_pointer(spark, f"{root}/{job}")
     if not run_id:
         return None
-    text = storage.read_text(spark, f"{root}/{job}/runs/{run_id.strip()}/run_report.json")
+    text = storage.read_text(spark, f"{root}/{job}/runs/{run_id}/run_report.json")
     return json.loads(text) if text else None

@@ -1,16 +1,17 @@
 """Content fingerprints of datasets and the pinned input manifest.
 
-A dataset is a file or a folder of files. Every data file is read as bytes by Spark's
-``binaryFile`` source (one file per task; a single file must stay under 2 GiB) and hashed with
-SHA-256 on the executors. Hidden and marker files (names starting with '.' or '_') are skipped by
-the source, as they are not data.
+A dataset is a file or a folder of files, hashed with SHA-256 on the executors. Spark's ``binaryFile`` source lists the files and reads the
+smaller ones whole. Larger ones, of any size, are opened by their task and hashed piece by piece, in constant memory. Hidden and
+marker files (names starting with '.' or '_') and empty ones are skipped by the source, as they are not data.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +28,32 @@ FINGERPRINT_SCHEMA = T.StructType(
 )
 
 
+#: Files of up to so many bytes are read whole.
+WHOLE_FILE_BYTES = 256 << 20
+_PIECE_BYTES = 8 << 20
+
+
+def _digest_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, length in zip(*(c.to_pylist() for c in batch.columns)):
+            store, inside = storage.open_in_task(path)
+            digest = hashlib.sha256()
+            with store.open_input_stream(inside) as data:
+                while piece := data.read(_PIECE_BYTES):
+                    digest.update(piece)
+            yield pa.RecordBatch.from_pylist([{"path": path, "length": length, "sha256": digest.hexdigest()}])
+
+
 def file_fingerprints(spark: SparkSession, datasets: dict[str, str]) -> DataFrame:
     """One row per data file of each named dataset: path, exact size and SHA-256 of its bytes."""
     parts = []
     for name, path in datasets.items():
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        whole = files.where(F.col("length") <= WHOLE_FILE_BYTES).select("path", "length", F.sha2("content", 256).alias("sha256"))
+        large = files.where(F.col("length") > WHOLE_FILE_BYTES).select("path", "length")
+        hashed = whole.unionByName(large.mapInArrow(_digest_in_pieces, "path string, length long, sha256 string"))
         parts.append(
-            files.select(
-                F.lit(name).alias("dataset"),
-                F.col("path").alias("file_path"),
-                F.col("length").alias("byte_size"),
-                F.sha2(F.col("content"), 256).alias("sha256"),
-            )
+            hashed.select(F.lit(name).alias("dataset"), F.col("path").alias("file_path"), F.col("length").alias("byte_size"), "sha256")
         )
     out = parts[0]
     for p in parts[1:]:
@@ -65,15 +80,15 @@ def manifest_key(*parts: str) -> str:
 
 def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame | None:
     """The pinned manifest, or None; one that was not written to its end does not count."""
-    version = storage.read_text(spark, f"{manifest_path}/CURRENT")
-    return spark.read.parquet(f"{manifest_path}/{version.strip()}") if version else None
+    version = storage.read_pointer(spark, manifest_path)
+    return spark.read.parquet(f"{manifest_path}/{version}") if version else None
 
 
 def pin_manifest(spark: SparkSession, manifest_path: str, current: DataFrame) -> None:
     """Write the first manifest beside any unfinished one, then point to it; later runs only read it."""
     version = uuid.uuid4().hex
     current.coalesce(1).write.mode("errorifexists").parquet(f"{manifest_path}/{version}")
-    storage.write_text(spark, f"{manifest_path}/CURRENT", version)
+    storage.write_pointer(spark, manifest_path, version)
 
 
 def manifest_drift(current: DataFrame, pinned: DataFrame | None) -> DataFrame:

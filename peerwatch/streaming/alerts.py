@@ -50,11 +50,11 @@ def refresh_dense_alerts(
     state = (fresh if kept is None else kept.unionByName(fresh)).select(*ALERT_COLUMNS)
     path = f"{layout.root}/dense_alerts/version={batch_id}"
     state.write.mode("overwrite").parquet(path)
-    storage.write_text(spark, f"{layout.root}/dense_alerts/CURRENT", str(batch_id))
+    storage.write_pointer(spark, f"{layout.root}/dense_alerts", str(batch_id))
 
 
 def current_alerts(spark: SparkSession, layout: StreamLayout) -> DataFrame | None:
-    version = storage.read_text(spark, f"{layout.root}/dense_alerts/CURRENT")
+    version = storage.read_pointer(spark, f"{layout.root}/dense_alerts")
     if not version:
         return None
-    return spark.read.parquet(f"{layout.root}/dense_alerts/version={version.strip()}").select(*ALERT_COLUMNS)
+    return spark.read.parquet(f"{layout.root}/dense_alerts/version={version}").select(*ALERT_COLUMNS)
