@@ -112,3 +112,22 @@ def label_conflicts(labels: DataFrame) -> DataFrame:
     return grouped.where(F.col("label_rows") >= 2).withColumn(
         "conflicting", (F.col("incident_votes") > 0) & (F.col("no_incident_votes") > 0)
     )
+
+
+def alert_dismissal_rates(updates: DataFrame) -> DataFrame:
+    """Per metric, how reviewers decided the alerts they saw; an alert filed under several metrics counts under each."""
+    seen = updates.select("metric_name", "alert_id").distinct()
+    current = winning_updates(updates).select("alert_id", F.col("_win.review_status").alias("status"))
+    dismissed, confirmed = (F.count_if(F.col("status") == s) for s in ("dismissed", "confirmed"))
+    counted = seen.join(current, "alert_id").groupBy("metric_name").agg(
+        F.count(F.lit(1)).alias("reviewed_alerts"), confirmed.alias("confirmed"), dismissed.alias("dismissed")
+    )
+    decided = F.col("confirmed") + F.col("dismissed")
+    return counted.select(
+        "metric_name",
+        "reviewed_alerts",
+        "confirmed",
+        "dismissed",
+        (F.col("reviewed_alerts") - decided).alias("undecided"),
+        F.try_divide(F.col("dismissed").cast("double"), decided).alias("dismissal_rate"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerwatch.operators import alerts as A
 from peerwatch.operators import approx as X
+from peerwatch.operators import context
 from peerwatch.operators import contracts as C
 from peerwatch.operators import dense as D
 from peerwatch.operators import episodes as EP
@@ -446,6 +447,41 @@ def prepare_rerun(spark: SparkSession, base_dir: str) -> DataFrame:
     return rerun(spark, prepare_inputs(base_dir))
 
 
+# ------------------------------------------------------------------ what surrounds the alerts
+
+
+def incident_demand_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return context.incident_demand_shift(_dense_cells(spark, base_dir, with_payments=False), read_table(spark, base_dir, "incident_windows"))
+
+
+def _judged_cells(judged: DataFrame) -> DataFrame:
+    """The dense cells over the accepted rows, written once."""
+    return written(D.dense_cells(judged.where("not should_quarantine"), DEFAULT_PERIOD, DENSE_DEFAULT), "dense-cells")
+
+
+def zone_hour_quality_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+    judged = inputs.judged_trips(spark, base_dir)
+    return context.zone_hour_quality_overlay(judged, _judged_cells(judged))
+
+
+def alert_evidence_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    silver = written(inputs.silver(spark, base_dir), "silver")
+    alerts = A.dense_alerts(D.dense_cells(silver, DEFAULT_PERIOD, DENSE_DEFAULT), DENSE_DEFAULT)
+    return context.alert_evidence_rows(written(alerts, "dense-alerts"), silver)
+
+
+def review_packets(spark: SparkSession, base_dir: str) -> DataFrame:
+    judged = inputs.judged_trips(spark, base_dir)
+    cells = _judged_cells(judged)
+    queue = written(A.dense_review_queue(written(A.dense_alerts(cells, DENSE_DEFAULT), "dense-alerts")), "review-queue")
+    overlay = context.zone_hour_quality_overlay(judged, cells)
+    return context.review_packets(queue, overlay, read_table(spark, base_dir, "incident_windows"), read_table(spark, base_dir, "review_updates"))
+
+
+def alert_dismissal_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.alert_dismissal_rates(read_table(spark, base_dir, "review_updates"))
+
+
 # ------------------------------------------------------------------ histories of several months
 
 

@@ -58,3 +58,9 @@ def silver(
 def review_trips(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The columns of Silver that reviews need, written once, for queries that read them several times."""
     return written(silver(spark, base_dir, period).select(*REVIEW_COLUMNS), "review-trips")
+
+
+def judged_trips(spark: SparkSession, base_dir: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """All raw rows with what reviews read of them and how they were judged, written once."""
+    judged = evaluated(spark, base_dir, period).select(*REVIEW_COLUMNS, "pickup_outside_month", "should_quarantine", "quality_warning_codes")
+    return written(judged, "judged-trips")
