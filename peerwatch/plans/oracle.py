@@ -1,51 +1,30 @@
 """DuckDB SQL that states independently what some queries return, used by the test suite.
 
 Each file in ``sql/`` is named after the query it checks and reads the tables as views named like
-the tables (``trip_records``, ``taxi_zones``, ...); raw rows are numbered in scan order. Files that
-start with a comma or read ``evaluated``/``silver`` continue ``_evaluated_prelude.sql``, which
-defines the evaluated rows and Silver; ``_dense_alerts_template.sql`` is the dense alert rule set,
-filled in with a profile's thresholds.
+the tables (``trip_records``, ``taxi_zones``, ...); raw rows are numbered in scan order. The row rules are tested on hand-made rows instead. What is
+computed from judged rows is stated over a view ``evaluated`` of them. Files that start with a comma or read ``evaluated`` or ``silver`` continue
+``OVER_EVALUATED_ROWS``. ``_dense_alerts_template.sql`` is the dense alert rule set, filled in with a profile's thresholds.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-from peerwatch.presets import (
-    DEFAULT_PERIOD,
-    DEFAULT_RECORD_PREFIX,
-    DENSE_DEFAULT,
-    SPARSE_DEFAULT,
-    DenseProfile,
-    Period,
-    SparseProfile,
-)
+from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT, DenseProfile, Period, SparseProfile
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-
-def evaluated_prelude(
-    trips: str = "trip_records",
-    zones: str = "taxi_zones",
-    period: Period = DEFAULT_PERIOD,
-    prefix: str = DEFAULT_RECORD_PREFIX,
-    numbered: bool = False,
-) -> str:
-    """The evaluated rows and Silver; ``numbered`` when the trips already carry source_row_number."""
-    text = (SQL_DIR / "_evaluated_prelude.sql").read_text()
-    numbering = "*" if numbered else "row_number() OVER () AS source_row_number, *"
-    return text.format(
-        trips=trips,
-        zones=zones,
-        start=period.start.isoformat(),
-        end=period.end.isoformat(),
-        prefix=prefix,
-        numbering=numbering,
-    )
+OVER_EVALUATED_ROWS = """
+WITH numbered AS (
+  SELECT row_number() OVER () AS source_row_number, * FROM trip_records
+), silver AS (
+  SELECT * FROM evaluated WHERE NOT should_quarantine
+)
+"""
 
 
 def dense_alerts_sql(profile: DenseProfile = DENSE_DEFAULT, period: Period = DEFAULT_PERIOD) -> str:
-    """The dense alert rules as SQL continuing the evaluated prelude."""
+    """The dense alert rules as SQL continuing ``OVER_EVALUATED_ROWS``."""
     p, f = profile, profile.scale_floors
     return (SQL_DIR / "_dense_alerts_template.sql").read_text().format(
         start=period.start.isoformat(),
@@ -72,7 +51,7 @@ def dense_alerts_sql(profile: DenseProfile = DENSE_DEFAULT, period: Period = DEF
 
 
 def sparse_queue_sql(profile: SparseProfile = SPARSE_DEFAULT) -> str:
-    """The sparse alert rules and queue order as SQL continuing the evaluated prelude."""
+    """The sparse alert rules and queue order as SQL continuing ``OVER_EVALUATED_ROWS``."""
     p = profile
     return (SQL_DIR / "_sparse_queue_template.sql").read_text().format(
         min_periods=p.minimum_baseline_periods,
@@ -90,17 +69,24 @@ def sparse_queue_sql(profile: SparseProfile = SPARSE_DEFAULT) -> str:
     )
 
 
-def oracle_queries() -> dict[str, str]:
-    prelude = evaluated_prelude()
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        if path.name.startswith("_"):
-            continue
-        text = path.read_text()
-        uses_prelude = text.lstrip().startswith(",") or "FROM evaluated" in text or "FROM silver" in text
-        out[path.stem] = prelude + text if uses_prelude else text
-    out["dense_alerts"] = prelude + dense_alerts_sql()
-    out["sparse_review_queue"] = prelude + sparse_queue_sql()
+def _reads_evaluated(text: str) -> bool:
+    return text.lstrip().startswith(",") or "FROM evaluated" in text or "FROM silver" in text
+
+
+def _texts() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql")) if not p.name.startswith("_")}
+
+
+def queries_over_tables() -> dict[str, str]:
+    """SQL that needs the given tables alone."""
+    return {name: text for name, text in _texts().items() if not _reads_evaluated(text)}
+
+
+def queries_over_evaluated_rows() -> dict[str, str]:
+    """SQL that also needs the view ``evaluated``."""
+    out = {name: OVER_EVALUATED_ROWS + text for name, text in _texts().items() if _reads_evaluated(text)}
+    out["dense_alerts"] = OVER_EVALUATED_ROWS + dense_alerts_sql()
+    out["sparse_review_queue"] = OVER_EVALUATED_ROWS + sparse_queue_sql()
     out["dense_alert_counts"] = (
         "SELECT metric_name, review_priority, direction, count(*) AS alerts FROM ("
         + out["dense_alerts"]

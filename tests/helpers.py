@@ -22,13 +22,15 @@ TABLES = [
 ]
 
 
-def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(folder: str, sql: str, evaluated: str | None = None) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET threads TO 1")
     for t in TABLES:
         path = Path(folder) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    if evaluated:
+        con.execute(f"CREATE VIEW evaluated AS SELECT * FROM read_parquet('{evaluated}/*.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
