@@ -26,16 +26,16 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _GAP = r"[ \x09-\x0D]+"
 
 
-def _shingles(text: Column) -> Column:
-    """The hashes of all runs of SHINGLE_WORDS words of a text, in order; none for fewer words.
+def _shingles(text: Column, width: int = SHINGLE_WORDS) -> Column:
+    """The hashes of all runs of `width` words of a text, in order; none for fewer words.
 
     The words are bound to a lambda variable, so that a text is split once and not for each of its shingles.
     """
     words = F.split(F.regexp_replace(F.translate(text, _UPPER, _LOWER), f"^{_GAP}", ""), _GAP)
 
     def runs(w: Column) -> Column:
-        last = F.size(w) - F.when(F.element_at(w, -1) == "", 1).otherwise(0) - SHINGLE_WORDS
-        hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS))))
+        last = F.size(w) - F.when(F.element_at(w, -1) == "", 1).otherwise(0) - width
+        hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width))))
         return F.when(last >= 0, hashes)
 
     return F.element_at(F.transform(F.array(words), runs), 1)
@@ -76,12 +76,27 @@ def _small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= MOST_BROADCAST_ROWS else df
 
 
+def _find_short_items(texts: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Where documents hold items of fewer than five words, word for word. Documents are searched only for lengths that some item has."""
+    found = None
+    for width in range(1, SHINGLE_WORDS):
+        own = _shingles(F.col("text"), width)
+        items = benchmark.where(F.size(own) == 1).select(F.col("item_id").cast("long").alias("item_id"), F.element_at(own, 1).alias("shingle")).distinct()
+        if items.isEmpty():
+            continue
+        runs = texts.select("doc_id", F.posexplode(own).alias("start", "shingle"))
+        here = runs.join(_small(items), "shingle").groupBy("doc_id", "item_id").agg(F.min("start").cast("long").alias("start"))
+        here = here.withColumn("similarity", F.lit(1.0))
+        found = here if found is None else found.union(here)
+    return found
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """The benchmark items that documents hold: doc_id, item_id, start (word number of the best window) and similarity.
 
     `documents` needs doc_id and text, `benchmark` item_id and text; other columns are ignored. There is one row for each document
     and item with a window of at least this similarity, and none for other documents. Null and empty texts hold nothing,
-    and items of fewer than five words are left out, as ordinary text has them too. Rows that repeat a doc_id count as
+    and items of fewer than five words are found only word for word. Rows that repeat a doc_id count as
     one document, with what any of them holds.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), _shingles(F.col("text")).alias("of_item"))
@@ -114,9 +129,11 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
     found = near.join(windows, ["doc_id", "start", "length"]).join(items, "item_id")
     found = found.withColumn("similarity", _similarity(F.col("of_item"), F.col("of_window"))).where(F.col("similarity") >= least)
     best = F.max(F.struct(F.col("similarity"), -F.col("start"))).alias("best")
-    return found.groupBy("doc_id", "item_id").agg(best).select(
+    found = found.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.col2")).cast("long").alias("start"), F.col("best.similarity").alias("similarity")
     )
+    short = _find_short_items(texts, benchmark)
+    return found if short is None else found.union(short)
 
 
 def without_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

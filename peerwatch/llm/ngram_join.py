@@ -330,13 +330,14 @@ def group_similar_texts(
 
 
 def first_of_groups(documents: DataFrame) -> DataFrame:
-    """One document of each group, with its own columns: the one with the smallest doc_id, once if its row is repeated.
+    """One document of each group, with its own columns: the one with the smallest doc_id, once if its text is repeated.
 
-    Documents without shingles are no duplicates of each other and all stay, as do rows without doc_id.
+    Documents without shingles are no duplicates of each other and all stay, as do rows without doc_id. Different texts under one
+    doc_id all stay if one of them does.
     """
     groups = group_similar_texts(documents)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_first")).distinct()
     own = F.col("doc_id").cast("long")
     kept = documents.join(first, own == first["_first"], "left_semi")
-    once = kept.withColumn("_once", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))).where("_once = 1")
+    once = kept.withColumn("_once", F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id"))).where("_once = 1")
     return once.select(*documents.columns).unionByName(documents.where(own.isNull()))

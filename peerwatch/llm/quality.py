@@ -134,6 +134,11 @@ def _score(weights: np.ndarray):
     return run
 
 
+def sample_bound(texts: float, most: int = MOST_TRAINING_TEXTS) -> int:
+    """Of so many texts, those with a 63-bit hash up to this number are about `most`, or all if there are no more."""
+    return min(2**63 - 1, int(min(1.0, most / max(1.0, texts)) * 2**63))
+
+
 def score_quality(documents: DataFrame) -> DataFrame:
     """The documents with a column quality_score from 0 (junk) to 1 (good text); it replaces one of that name.
 
@@ -145,8 +150,7 @@ def score_quality(documents: DataFrame) -> DataFrame:
     patterns, texts = np.array([r.votes for r in rows], int), np.array([r.texts for r in rows], float)
     likely = dict(zip(patterns.tolist(), fit_labels(patterns, texts).tolist())) if rows else {}
     chosen = documents.select("text", F.xxhash64(F.col("doc_id").cast("long"), F.lit(3)).alias("_place"))
-    share = min(1.0, MOST_TRAINING_TEXTS / max(1.0, float(texts.sum())))
-    chosen = chosen.where(F.pmod("_place", F.lit(1 << 20)) < int(share * (1 << 20))).select("text")
+    chosen = chosen.where(F.shiftrightunsigned("_place", 1) <= sample_bound(float(texts.sum()))).select("text")
     sample = chosen.mapInArrow(_training, "votes long, patterns binary").toArrow()
     found = np.frombuffer(b"".join(sample["patterns"].to_pylist()), np.float32).reshape(-1, PATTERNS)
     weights = fit_scorer(found, np.array([likely.get(v, 0.5) for v in sample["votes"].to_pylist()]))
@@ -160,3 +164,10 @@ def score_quality(documents: DataFrame) -> DataFrame:
 def good_documents(documents: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
     """The documents that the classifier keeps, with their own columns and quality_score."""
     return score_quality(documents).where(F.col("quality_score") >= least)
+
+
+def without_junk(documents: DataFrame, least: float = LEAST_SCORE) -> DataFrame:
+    """The documents that the classifier keeps, with their own columns alone, also if one of them is named quality_score."""
+    unnamed = documents.withColumnRenamed("quality_score", "_own_quality_score")
+    kept = good_documents(unnamed, least).select(*unnamed.columns)
+    return kept.withColumnRenamed("_own_quality_score", "quality_score")

@@ -132,8 +132,10 @@ def mixed_documents(documents: DataFrame, taken: DataFrame) -> DataFrame:
     """The documents as the mix takes them, with their own columns: a row for each time, always with the whole text.
 
     The document at which the mix of a source ends is taken whole, so that a source exceeds its share by less than one document.
-    `documents` should hold each doc_id once; `taken` is the result of mix_sources over them.
+    `documents` should hold each doc_id once; `taken` is the result of mix_sources over them. Rows without doc_id cannot be told apart in it,
+    so they are taken once each.
     """
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     takes = taken.where("taken > 0").select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), times)).alias("_time"))
-    return documents.join(takes, documents["doc_id"] == takes["_id"]).select(*(documents[c] for c in documents.columns))
+    mixed = documents.join(takes, documents["doc_id"] == takes["_id"]).select(*(documents[c] for c in documents.columns))
+    return mixed.union(documents.where("doc_id is null"))

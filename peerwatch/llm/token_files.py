@@ -16,6 +16,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +35,14 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 _FOOT = "<QQQQQ8s"
 _MARK = b"TOKENSEF"
 #: A worker keeps the ids of so many distinct words at most.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 700_000
 
 #: A space before a character that is not white space always begins a token of byte-level BPE, so what lies
 #: between such places can be encoded by itself, and once for all its occurrences.
 _BREAK = re.compile(r" (?=\S)")
 _SPACES = re.compile(r"[^\S ]")
-#: Words of Latin letters with punctuation behind them, which are two tokens-to-be; all others go through the
-#: library's own splitting.
-_PLAIN = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+)([!-/:-@\[-`{-~]*)")
+#: Letters that are one run to the library's own splitting.
+_LATIN = re.compile(r"[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u017F]+")
 
 
 def _byte_letters() -> dict[int, str]:
@@ -53,38 +53,52 @@ def _byte_letters() -> dict[int, str]:
 
 
 class WordEncoder:
-    """The ids of whole texts from a byte-level BPE file of the tokenizers library, each distinct word encoded once."""
+    """The ids of whole texts from a byte-level BPE file of the tokenizers library, each distinct word encoded once.
+
+    They are those of the library's own ``encode`` of the whole text, without added special tokens. Where a text spells out a special token, the library
+    gives that token's id.
+    """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.model, self.letters = self.tokenizer.model, _byte_letters()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or r"(?!)")
         self.kept: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {"": b""}
+        self.before: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.code, e.ids).tobytes() for e in found]
 
-    def _stem(self, text: str) -> bytes:
-        ids = self.stems.get(text)
-        if ids is None:
-            tokens = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            ids = self.stems[text] = array(self.code, [t.id for t in tokens]).tobytes()
-        return ids
+    def _tokens(self, text: str) -> bytes:
+        """The ids of what the library's own splitting leaves in one piece."""
+        written = text.encode().decode("latin-1").translate(self.letters)
+        return array(self.code, [t.id for t in self.model.tokenize(written)]).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        """Keep the ids of words that a space precedes."""
+        """Keep the ids of words that a space precedes. Letters with punctuation behind them are two pieces; all else the library splits."""
         other = []
         for word in words:
-            plain = _PLAIN.fullmatch(word)
-            if plain:
-                self.kept[word] = self._stem(" " + plain[1]) + self._stem(plain[2])
-            else:
+            stem = word.rstrip(punctuation)
+            if not stem.isalpha() or not (stem.isascii() or _LATIN.fullmatch(stem)):
                 other.append(word)
+                continue
+            ids = self.stems.get(stem)
+            if ids is None:
+                ids = self.stems[stem] = self._tokens(" " + stem)
+            end = word[len(stem) :]
+            if end:
+                # Ends of words are few; they are kept with a mark that no word has.
+                tail = self.stems.get(" " + end)
+                if tail is None:
+                    tail = self.stems[" " + end] = self._tokens(end)
+                ids += tail
+            self.kept[word] = ids
         self.kept.update(zip(other, self._encode([" " + w for w in other])))
 
     def _split(self, text: str) -> list[str]:
@@ -92,15 +106,22 @@ class WordEncoder:
             return _BREAK.split(text)
         return text.split(" ")
 
+    def _known(self, words: set[str]) -> None:
+        """Make sure that all words are kept. When there are too many, those not seen for longest go."""
+        missing = words.difference(self.kept)
+        if len(self.kept) + len(missing) > KEPT_WORDS:
+            self.before, self.kept, self.stems = self.kept, {}, {}
+            missing = words
+        again = missing & self.before.keys()
+        self.kept.update((w, self.before[w]) for w in again)
+        self._learn(missing - again)
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of the type that `code` names."""
-        split = [self._split(t) for t in texts]
+        # A text with a special token is encoded by the library as a whole.
+        split = [[t] if self.added.search(t) else self._split(t) for t in texts]
         firsts = self._encode([words[0] for words in split])
-        missing = set().union(*(words[1:] for words in split)).difference(self.kept)
-        if len(self.kept) + len(missing) > KEPT_WORDS:
-            self.kept, self.stems = {}, {"": b""}
-            missing = set().union(*(words[1:] for words in split))
-        self._learn(missing)
+        self._known(set().union(*(words[1:] for words in split)))
         get = self.kept.__getitem__
         return [first + b"".join(map(get, words[1:])) for first, words in zip(firsts, split)]
 
