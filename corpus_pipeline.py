@@ -16,7 +16,7 @@ from peerwatch.sources.tables import read_table
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
-    return quality.good_documents(docs).select(*docs.columns)
+    return quality.without_junk(docs)
 
 
 def keep_one_of_similar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
