@@ -60,6 +60,11 @@ def _passes(value: Column, threshold: float) -> Column:
     return F.coalesce(F.abs(value) >= threshold, F.lit(False))
 
 
+def _number(setting: Column | float) -> Column:
+    """A setting as a double, given as a number or as a column."""
+    return F.lit(setting).cast("double")
+
+
 def dense_numeric_candidates(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
     """The four numeric signals unpivoted in one pass, with their support gates evaluated."""
     p = profile
@@ -125,9 +130,11 @@ def dense_numeric_candidates(cells: DataFrame, profile: DenseProfile = DENSE_DEF
     ).where(F.coalesce(F.col("_eligible"), F.lit(False)))
 
 
-def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> DataFrame:
+def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT, carried: list[str] | None = None) -> DataFrame:
     """All five dense signals, one row per (cell, metric), from a single pass over the cells.
 
+    The settings of the profile may also be columns of the cells; ``carried`` names columns to return besides those of an alert.
+
     The four numeric arms and the payment arm are unpivoted together with ``inline``, so the cell
     table is read once (a union of two branches would compute it twice).
     """
@@ -146,8 +153,8 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
             F.col(f"{base}_mad").alias("baseline_mad"),
             z.alias("robust_z"),
             rel.alias("relative_deviation"),
-            F.lit(float(p.robust_z_threshold)).alias("score_threshold"),
-            F.lit(float(rel_threshold)).alias("relative_threshold"),
+            _number(p.robust_z_threshold).alias("score_threshold"),
+            _number(rel_threshold).alias("relative_threshold"),
             F.when(x > b, "high").otherwise("low").alias("direction"),
             F.when((F.abs(z) >= 10) | (F.abs(rel) >= 2), "high").otherwise("medium").alias("review_priority"),
             F.lit(NUMERIC_EVIDENCE).alias("evidence_table"),
@@ -164,7 +171,7 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
         & (js >= p.payment_js_threshold - eps)
         & (tv >= p.payment_tv_threshold - eps)
     )
-    payment_high = (js >= 2 * p.payment_js_threshold - eps) | (tv >= min(0.70, 2 * p.payment_tv_threshold) - eps)
+    payment_high = (js >= 2 * p.payment_js_threshold - eps) | (tv >= F.least(F.lit(0.70), _number(2 * p.payment_tv_threshold)) - eps)
     payment_arm = F.struct(
         F.lit("payment_method_distribution").alias("metric_name"),
         js.alias("observed_value"),
@@ -172,8 +179,8 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
         F.lit(None).cast("double").alias("baseline_mad"),
         F.lit(None).cast("double").alias("robust_z"),
         tv.alias("relative_deviation"),
-        F.lit(float(p.payment_js_threshold)).alias("score_threshold"),
-        F.lit(float(p.payment_tv_threshold)).alias("relative_threshold"),
+        _number(p.payment_js_threshold).alias("score_threshold"),
+        _number(p.payment_tv_threshold).alias("relative_threshold"),
         F.lit("changed").alias("direction"),
         F.when(payment_high, "high").otherwise("medium").alias("review_priority"),
         F.lit(PAYMENT_EVIDENCE).alias("evidence_table"),
@@ -224,6 +231,7 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
         "pickup_zone",
         F.col("trip_count").alias("current_trip_count"),
         "baseline_periods",
+        *(carried or []),
         F.inline(arms),
     ).where(F.col("_hit"))
     return unpivoted.select(
@@ -232,6 +240,7 @@ def dense_alerts(cells: DataFrame, profile: DenseProfile = DENSE_DEFAULT) -> Dat
         ),
         *[c for c in ALERT_COLUMNS if c not in ("alert_id", "interpretation_boundary")],
         F.lit(BOUNDARY).alias("interpretation_boundary"),
+        *(carried or []),
     )
 
 
@@ -326,8 +335,11 @@ def relative_change(observed: Column, median: Column) -> Column:
     return F.when(median != 0, F.try_divide(observed - median, F.abs(median)))
 
 
-def sparse_numeric_alerts(baselines: DataFrame, profile: SparseProfile = SPARSE_DEFAULT) -> DataFrame:
-    """Numeric sparse alerts over peer baselines; cells need enough peers and baseline volume."""
+def sparse_numeric_alerts(baselines: DataFrame, profile: SparseProfile = SPARSE_DEFAULT, carried: list[str] | None = None) -> DataFrame:
+    """Numeric sparse alerts over peer baselines; cells need enough peers and baseline volume.
+
+    As in ``dense_alerts``, settings may be columns, and ``carried`` names further columns to return.
+    """
     p = profile
     considered = baselines.where(
         (F.col("baseline_periods") >= p.minimum_baseline_periods)
@@ -341,7 +353,8 @@ def sparse_numeric_alerts(baselines: DataFrame, profile: SparseProfile = SPARSE_
             F.col(f"{prefix}_baseline_median").alias("baseline_median"),
             F.col(f"{prefix}_baseline_mad").alias("baseline_mad"),
             (F.col(support) >= minimum).alias("_eligible"),
-            F.lit(float(rel_threshold)).alias("_rel_threshold"),
+            _number(rel_threshold).alias("_rel_threshold"),
+            _number(p.robust_z_threshold).alias("_z_threshold"),
         )
 
     trips = p.minimum_zone_hour_trips
@@ -381,6 +394,7 @@ def sparse_numeric_alerts(baselines: DataFrame, profile: SparseProfile = SPARSE_
         "pickup_zone",
         "trip_count",
         "baseline_periods",
+        *(carried or []),
         F.inline(arms),
     ).where(F.coalesce(F.col("_eligible"), F.lit(False)))
     scored = unpivoted.withColumns(
@@ -392,14 +406,14 @@ def sparse_numeric_alerts(baselines: DataFrame, profile: SparseProfile = SPARSE_
     hits = scored.where(
         (F.col("baseline_mad") > 0)
         & (F.col("baseline_median") != 0)
-        & F.coalesce(F.abs("robust_z") >= p.robust_z_threshold, F.lit(False))
+        & F.coalesce(F.abs("robust_z") >= F.col("_z_threshold"), F.lit(False))
         & F.coalesce(F.abs("relative_change") >= F.col("_rel_threshold"), F.lit(False))
     )
-    return hits.select(*SPARSE_ALERT_COLUMNS)
+    return hits.select(*SPARSE_ALERT_COLUMNS, *(carried or []))
 
 
 def sparse_payment_alerts(
-    payment_baselines_wide: DataFrame, zone_hours: DataFrame, profile: SparseProfile = SPARSE_DEFAULT
+    payment_baselines_wide: DataFrame, zone_hours: DataFrame, profile: SparseProfile = SPARSE_DEFAULT, carried: list[str] | None = None
 ) -> DataFrame:
     """Payment-mix alerts: total variation against the peers' mean shares, with the cell labels."""
     p = profile
@@ -425,6 +439,7 @@ def sparse_payment_alerts(
         F.lit(None).cast("double").alias("baseline_mad"),
         F.lit(None).cast("double").alias("robust_z"),
         F.col("total_variation_distance").alias("relative_change"),
+        *(carried or []),
     )
 
 

@@ -13,10 +13,12 @@ def write_table(df: DataFrame, path: str, sort_within: list[str | Column] | None
 
 
 def write_csv(df: DataFrame, path: str, order: list[str | Column]) -> str:
-    """Write a small ordered table (a review queue) as one CSV file with a header, rows in order."""
+    """Write an ordered table (a review queue) as CSV parts with a header, numbered so that they hold its rows in order.
+
+    The rows are range-sorted, so no task gets them all; Spark puts a small table into one part. An empty table has a part with the header alone.
+    """
     (
         df.orderBy(*order)
-        .coalesce(1)
         .write.mode("errorifexists")
         .option("header", True)
         .option("escape", '"')
