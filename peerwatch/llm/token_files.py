@@ -35,7 +35,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 _FOOT = "<QQQQQ8s"
 _MARK = b"TOKENSEF"
 #: A worker keeps the ids of so many distinct words at most.
-KEPT_WORDS = 700_000
+KEPT_WORDS = 380_000
 
 #: A space before a character that is not white space always begins a token of byte-level BPE, so what lies
 #: between such places can be encoded by itself, and once for all its occurrences.
