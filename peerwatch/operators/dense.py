@@ -86,11 +86,14 @@ def dense_cells(
     period: Period = DEFAULT_PERIOD,
     profile: DenseProfile = DENSE_DEFAULT,
     with_payments: bool = True,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per grid cell with a peer: measures, baselines, scores and, optionally, payment mix."""
-    grid = dense_zone_hour_grid(
-        silver, period, profile.fare_per_mile_minimum_distance, with_payment_counts=with_payments
-    )
+    """One row per grid cell with a peer: measures, baselines, scores and, optionally, payment mix.
+
+    ``grid`` is the zero-filled grid (with payment counts, if they are wanted) where it has been written before.
+    """
+    if grid is None:
+        grid = dense_zone_hour_grid(silver, period, profile.fare_per_mile_minimum_distance, with_payment_counts=with_payments)
     fields = ["trip_count", "gross_fare_per_trip", "median_trip_duration_seconds", "median_fare_per_mile"]
     if with_payments:
         counts = F.transform(

@@ -64,10 +64,12 @@ def run_dense(
     root = runs.inputs_root(spark, *inputs.identity())
     run_id, run_dir = runs.new_run_dir(root, f"dense-{profile.name}")
 
-    # The wide cell table is written once; the other Gold tables are projections of it. It leaves out cells without a
+    # The grid and the wide cell table are written once; the other Gold tables are projections of them. The cells leave out those without a
     # peer, which the grid has too.
-    grid = D.dense_grid(silver, inputs.period, profile.fare_per_mile_minimum_distance)
-    cells_path = sinks.write_table(D.dense_cells(silver, inputs.period, profile), f"{run_dir}/_cells")
+    wide_grid = M.dense_zone_hour_grid(silver, inputs.period, profile.fare_per_mile_minimum_distance, with_payment_counts=True)
+    wide_grid = spark.read.parquet(sinks.write_table(wide_grid, f"{run_dir}/_grid"))
+    grid = wide_grid.select(*D.GRID_COLUMNS)
+    cells_path = sinks.write_table(D.dense_cells(silver, inputs.period, profile, grid=wide_grid), f"{run_dir}/_cells")
     cells = spark.read.parquet(cells_path)
     paths = {
         "zone_hour_metrics": sinks.write_table(grid, f"{run_dir}/zone_hour_metrics"),
