@@ -3,7 +3,8 @@
 Everything here is Spark SQL. A window is as many words of a document as an item has, and starts where a shingle that both have in
 common puts it; windows without a common shingle cannot be similar. Each window and each item has a 64-bit SimHash of its word
 shingles. The fingerprints are cut into one block more than bits may differ, so two of them within that radius agree
-in at least one block; a join on blocks finds them all. What it finds is verified by the exact weighted shingles.
+in at least one block; a join on blocks finds them all. The blocks are short, so the join also asks for the item whose shingle the
+window holds; no window meets other items. What the join finds is verified by the exact weighted shingles.
 """
 
 from __future__ import annotations
@@ -103,30 +104,32 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least: floa
     items = stored(items.where("of_item is not null").dropDuplicates(["item_id", "of_item"]), "items")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null and text is not null")
 
-    places = items.select(F.size("of_item").alias("length"), F.posexplode("of_item").alias("at", "shingle")).distinct()
+    places = items.select("item_id", F.size("of_item").alias("length"), F.posexplode("of_item").alias("at", "shingle"))
     met = (
         texts.select("doc_id", F.posexplode(_shingles(F.col("text"))).alias("position", "shingle"))
         .join(_small(places), "shingle")
-        .select("doc_id", F.greatest(F.lit(0), F.col("position") - F.col("at")).alias("start"), "length")
+        .select("doc_id", F.greatest(F.lit(0), F.col("position") - F.col("at")).alias("start"), "length", "item_id")
     )
-    starts = met.groupBy("doc_id").agg(F.collect_set(F.struct("start", "length")).alias("starts"))
+    starts = met.groupBy("doc_id", "start", "length").agg(F.collect_set("item_id").alias("items"))
+    starts = starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length", "items")).alias("starts"))
     starts = stored(starts, "window-starts")
 
-    cut = F.transform("starts", lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"), F.slice(F.col("all"), s["start"] + 1, s["length"]).alias("of_window")))
+    cut = F.transform("starts", lambda s: F.struct(s["start"].alias("start"), s["length"].alias("length"), s["items"].alias("items"), F.slice(F.col("all"), s["start"] + 1, s["length"]).alias("of_window")))
     held = texts.join(starts, "doc_id").select("doc_id", "starts", F.explode(F.array(_shingles(F.col("text")))).alias("all"))
     windows = held.where("all is not null").select("doc_id", F.explode(cut).alias("w")).select("doc_id", "w.*")
     windows = stored(windows.where("size(of_window) > 0").withColumn("window_print", _fingerprint(F.col("of_window"))), "windows")
 
     prints = items.withColumn("item_print", _fingerprint(F.col("of_item")))
     item_blocks = prints.select("item_id", F.size("of_item").alias("length"), "item_print", F.explode(_blocks(F.col("item_print"))).alias("block"))
-    window_blocks = windows.select("doc_id", "start", "length", "window_print", F.explode(_blocks(F.col("window_print"))).alias("block"))
+    candidates = windows.select("doc_id", "start", "length", "window_print", F.explode("items").alias("item_id"))
+    window_blocks = candidates.withColumn("block", F.explode(_blocks(F.col("window_print"))))
     near = (
-        window_blocks.join(_small(stored(item_blocks, "item-blocks")), ["length", "block"])
+        window_blocks.join(_small(stored(item_blocks, "item-blocks")), ["item_id", "length", "block"])
         .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .select("doc_id", "start", "length", "item_id")
         .distinct()
     )
-    found = near.join(windows, ["doc_id", "start", "length"]).join(items, "item_id")
+    found = near.join(windows.drop("items"), ["doc_id", "start", "length"]).join(items, "item_id")
     found = found.withColumn("similarity", _similarity(F.col("of_item"), F.col("of_window"))).where(F.col("similarity") >= least)
     best = F.max(F.struct(F.col("similarity"), -F.col("start"))).alias("best")
     found = found.groupBy("doc_id", "item_id").agg(best).select(

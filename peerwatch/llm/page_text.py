@@ -2,28 +2,31 @@
 
 The text of a page is gathered by its root-to-leaf tag paths. A path scores high if its nodes hold much text and much
 punctuation, as running text does and menus do not. Scores are smoothed over neighbouring text in page order, both ratios
-are fused, and paths above a threshold hold the content. The article is the smallest element around all their nodes,
-without the parts that its markup names as something else (menus, notices, adverts, forms, comments and the like). A name
-does not count if the element holds most of the page's content.
+are fused, and paths above a threshold hold the content. A block that is mostly links has a path of its own, which ends in the
+link and never scores. The article is the smallest element around all content nodes, without the other blocks that are mostly
+links, and without the parts that its markup names as something else (menus, notices, adverts, forms, comments and the like). A
+name does not count if the element holds most of the page's content. What an article element holds is never judged by its links.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\">])*)>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<!\[CDATA\[|\]\]>|<[!?][^>]*>|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>])*)>",
     re.S | re.I,
 )
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+#: A start tag that ends its element at once; in <a href=/> the slash is a value.
+_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，！？…]")
 
 #: Elements without content of their own.
@@ -55,6 +58,11 @@ CLOSES_ITSELF = frozenset("p li dt dd tr td th option".split())
 SHOWN, NAMED, HIDDEN = range(3)
 SMOOTHING = (0.25, 0.5, 0.25)
 THRESHOLD = 0.25
+#: As in browsers, elements nested deeper than this count as part of the last one above.
+MOST_DEPTH = 512
+#: A block with more than this share of its letters in links is mostly links; its tag path ends in LINK.
+MOST_LINKED = 0.5
+LINK = "a"
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -88,30 +96,42 @@ def text_blocks(page: str, overruled: frozenset[int] = frozenset()) -> tuple[lis
     pending: list[str] = []
     before: dict[int, int] = {}
     inside: dict[int, int] = {}
-    number = at = letters = 0
+    opened: Counter[str] = Counter()
+    places: dict[tuple[int, bool], tuple[tuple[int, ...], str]] = {}
+    number = at = letters = linked = 0
 
     def read(end: int) -> None:
-        nonlocal letters
+        nonlocal letters, linked
         left_out = stack[-1][2] if stack else SHOWN
         if left_out != HIDDEN:
             letters += len(page[at:end].strip())
         if left_out == SHOWN:
             pending.append(page[at:end])
+            if opened[LINK]:
+                linked += sum(map(len, pending[-1].split()))
 
     def close(k: int) -> None:
-        for _, n, _ in stack[k:]:
+        for name, n, _ in stack[k:]:
+            opened[name] -= 1
             if n in before:
                 inside[n] = letters - before[n]
         del stack[k:]
 
     def flush() -> None:
+        nonlocal linked
         if stack and stack[-1][2]:
             return
-        text = " ".join(html.unescape("".join(pending)).split())
+        raw = "".join(pending)
+        text = " ".join(html.unescape(raw).split())
         pending.clear()
         if text:
-            around = [e for e in stack if e[0] not in INLINE]
-            blocks.append((tuple(e[1] for e in around), "/".join(e[0] for e in around), text))
+            is_linked = linked > MOST_LINKED * sum(map(len, raw.split()))
+            key = (stack[min(len(stack), MOST_DEPTH) - 1][1] if stack else -1, is_linked)
+            if key not in places:
+                around = [e for e in stack[:MOST_DEPTH] if e[0] not in INLINE]
+                places[key] = tuple(e[1] for e in around), "/".join([e[0] for e in around] + [LINK] * is_linked)
+            blocks.append((*places[key], text))
+        linked = 0
 
     for mark in _MARKUP.finditer(page):
         read(mark.start())
@@ -121,12 +141,12 @@ def text_blocks(page: str, overruled: frozenset[int] = frozenset()) -> tuple[lis
             continue
         if tag not in INLINE:
             flush()
-        if mark[2]:
+        if mark[2] and opened[tag]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
                     close(k)
                     break
-        elif tag not in VOID and not mark[4].endswith("/"):
+        elif not mark[2] and tag not in VOID and not _CLOSED.search(mark[4][-2:]):
             if tag in CLOSES_ITSELF:
                 for k in range(len(stack) - 1, -1, -1):
                     if stack[k][0] == tag:
@@ -147,6 +167,7 @@ def text_blocks(page: str, overruled: frozenset[int] = frozenset()) -> tuple[lis
                         if not names & REPLIES:
                             before[number] = letters
             stack.append((tag, number, left_out))
+            opened[tag] += 1
             number += 1
     read(len(page))
     while stack and stack[-1][2]:
@@ -156,6 +177,11 @@ def text_blocks(page: str, overruled: frozenset[int] = frozenset()) -> tuple[lis
     return blocks, frozenset(n for n, size in inside.items() if 2 * size > letters)
 
 
+def _is_links(path: str) -> bool:
+    """Whether a tag path is that of blocks that are mostly links, outside an article element."""
+    return f"/{path}".endswith(f"/{LINK}") and "/article/" not in f"/{path}/"
+
+
 def _smooth(values: list[float]) -> list[float]:
     left, mid, right = SMOOTHING
     return [
@@ -164,7 +190,7 @@ def _smooth(values: list[float]) -> list[float]:
 
 
 def _content(blocks: list[tuple[tuple[int, ...], str, str]]) -> list[tuple[tuple[int, ...], str, str]]:
-    """The blocks whose tag paths score as running text."""
+    """The blocks whose tag paths score as running text; if all are mostly links, these are judged like others."""
     if not blocks:
         return []
     nodes: dict[str, int] = defaultdict(int)
@@ -176,7 +202,10 @@ def _content(blocks: list[tuple[tuple[int, ...], str, str]]) -> list[tuple[tuple
         marks[path] += len(_PUNCTUATION.findall(text))
     by_text = _smooth([letters[path] / nodes[path] for _, path, _ in blocks])
     by_marks = _smooth([(1 + marks[path]) / nodes[path] for _, path, _ in blocks])
-    fused = [(a * b) ** 0.5 for a, b in zip(by_text, by_marks)]
+    judged = [not _is_links(path) for _, path, _ in blocks]
+    if not any(judged):
+        judged = [True] * len(blocks)
+    fused = [(a * b) ** 0.5 if own else 0.0 for a, b, own in zip(by_text, by_marks, judged)]
     best: dict[str, float] = defaultdict(float)
     for (_, path, _), score in zip(blocks, fused):
         best[path] = max(best[path], score)
@@ -203,16 +232,19 @@ def main_text(page: str | None) -> str:
         blocks, _ = text_blocks(page, overruled)
     if not blocks:
         return ""
-    around = [elements for elements, _, _ in _content(blocks)]
+    content = _content(blocks)
+    around = list(dict.fromkeys(elements for elements, _, _ in content))
+    chosen = {path for _, path, _ in content}
     shared = 0
     while all(len(e) > shared and e[shared] == around[0][shared] for e in around):
         shared += 1
-    paths = [path.split("/") for _, path, _ in blocks]
-    for (elements, _, _), tags in zip(blocks, paths):
+    for elements, path in dict.fromkeys((elements, path) for elements, path, _ in blocks):
+        tags = path.split("/")
         if elements[:shared] == around[0][:shared] and "article" in tags[:shared]:
             shared = tags.index("article") + 1
             break
-    return " ".join(text for elements, _, text in blocks if elements[:shared] == around[0][:shared])
+    inside = [(path, text) for elements, path, text in blocks if elements[:shared] == around[0][:shared]]
+    return " ".join(text for path, text in inside if path in chosen or not _is_links(path))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

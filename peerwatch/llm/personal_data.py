@@ -3,7 +3,7 @@
 E-mail and IP addresses, card and phone numbers in their full form are found by pattern. Shortened or oddly written ones are not;
 but where a text repeats a number, both places should have the same label. Every address-like or number-like mention is a
 node of a conditional random field. Its own potential comes from how often mentions of its shape have each label in the whole
-corpus, neighbours share a weak potential, and distant mentions with the same characters a strong one. Loopy message passing then
+corpus, where a phone number also counts without its country code; neighbours share a weak potential, and distant mentions with the same characters a strong one. Loopy message passing then
 settles the labels of a text together.
 """
 
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from peerwatch.llm.spans import overlap_test
 
 KINDS = ("email", "ip", "card", "phone")
+#: The label of phone numbers; label 0 is for no personal data.
+PHONE = KINDS.index("phone") + 1
 Span = tuple[int, int, int]
 
 _NAME_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -31,6 +33,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MENTION = re.compile(r"(?<![^\s@])[^\s@]+@[^\s@]+|\+?\(?[0-9][0-9().\x20-]{5,}[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_COUNTRY_CODE = re.compile(r"^\+[0-9]{1,3}[\x20.-]+")
 _MARKS = "+(. -@"
 
 #: Two mentions whose last so many digits are equal are the same number.
@@ -42,6 +45,8 @@ SHAPE_DOUBT = 0.5
 #: No shape makes a label less likely than this.
 LEAST_SHARE = 0.02
 ROUNDS = 10
+#: The potential of a label that a mention cannot have.
+IMPOSSIBLE = -50.0
 
 
 def _luhn(digits: str) -> bool:
@@ -85,6 +90,14 @@ def _shape(mention: str) -> int:
     return digits << len(_MARKS) | sum(1 << i for i, c in enumerate(_MARKS) if c in mention)
 
 
+def _possible(mention: str) -> list[bool]:
+    """Which labels a mention can have: only one with an @ is an address, and a number as long as a card's needs its check digit."""
+    if "@" in mention:
+        return [True, True, False, False, False]
+    digits = "".join(_DIGIT.findall(mention))
+    return [True, False, mention.count(".") == 3, len(digits) < 16 or _luhn(digits), len(digits) <= 15]
+
+
 def _mentions(text: str, known: list[Span]) -> list[tuple[int, int, int]]:
     """Start, end and label of each mention: 0 for none, else one more than its kind. Known data are mentions."""
     found = [(s, e, k + 1) for k, s, e in known]
@@ -100,7 +113,10 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
             for text in batch.column(0).slice(at, 1000).to_pylist():
-                counts.update((_shape(text[s:e]), label) for s, e, label in _mentions(text or "", known_data(text or "")))
+                for s, e, label in _mentions(text or "", known_data(text or "")):
+                    counts[_shape(text[s:e]), label] += 1
+                    if label == PHONE and (national := _COUNTRY_CODE.sub("", text[s:e])) != text[s:e]:
+                        counts[_shape(national), label] += 1
     if counts:
         yield pa.RecordBatch.from_pylist([{"shape": s, "label": k, "n": n} for (s, k), n in counts.items()])
 
@@ -138,6 +154,8 @@ def settle_labels(own: np.ndarray, edges: list[tuple[int, int, float]]) -> np.nd
 
     An edge favours equal labels by its weight, but not two nodes without data (label 0).
     """
+    if not edges:
+        return own.argmax(1)
     a, b, weight = (np.array(x) for x in zip(*edges))
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
     back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
@@ -155,16 +173,14 @@ def settle_labels(own: np.ndarray, edges: list[tuple[int, int, float]]) -> np.nd
 
 def repeated_data(text: str, known: list[Span], potentials: np.ndarray) -> list[Span]:
     """Further spans that the field labels, given the known ones."""
-    if not known:
-        return []
     found = _mentions(text, known)
     if all(label for _, _, label in found):
         return []
     texts = [text[s:e] for s, e, _ in found]
-    own = potentials[[_shape(t) for t in texts]]
+    own = np.where([_possible(t) for t in texts], potentials[[_shape(t) for t in texts]], IMPOSSIBLE)
     for i, (_, _, label) in enumerate(found):
         if label:
-            own[i] = np.where(np.arange(own.shape[1]) == label, 0.0, -50.0)
+            own[i] = np.where(np.arange(own.shape[1]) == label, 0.0, IMPOSSIBLE)
     labels = settle_labels(own, _links(texts))
     return [(int(k) - 1, s, e) for (s, e, label), k in zip(found, labels) if k and not label]
 
