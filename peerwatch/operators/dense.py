@@ -94,7 +94,7 @@ def dense_cells(
     """
     if grid is None:
         grid = dense_zone_hour_grid(silver, period, profile.fare_per_mile_minimum_distance, with_payment_counts=with_payments)
-    fields = ["trip_count", "gross_fare_per_trip", "median_trip_duration_seconds", "median_fare_per_mile"]
+    fields = [value for value, *_ in NUMERIC_METRICS]
     if with_payments:
         counts = F.transform(
             "payment_types", lambda t: F.coalesce(F.col("payment_counts_by_type")[t], F.lit(0)).cast("long")
@@ -109,6 +109,14 @@ def dense_cells(
         )
         fields.append("payment_shares")
     cells = with_peers(grid, PEER_GROUP, "service_date", fields).where(F.size(PEERS) > 0)
+    scored = score_against_peers(cells, profile)
+    if with_payments:
+        scored = _with_payment_baselines(scored)
+    return scored.drop(PEERS, "payment_counts_by_type")
+
+
+def score_against_peers(cells: DataFrame, profile: DenseProfile) -> DataFrame:
+    """Add the number of peers and, for each measure, the peers' median and MAD and the cell's scores."""
     scored = cells.withColumn("baseline_periods", peer_count())
     floors = profile.scale_floors
     for value, base, score, floor_name in NUMERIC_METRICS:
@@ -120,9 +128,7 @@ def dense_cells(
                 f"{score}_relative_deviation": relative_deviation(x, F.col(base)),
             }
         )
-    if with_payments:
-        scored = _with_payment_baselines(scored)
-    return scored.drop(PEERS, "payment_counts_by_type")
+    return scored
 
 
 def _with_payment_baselines(cells: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerwatch.operators import alerts as A
 from peerwatch.operators import approx as X
@@ -24,7 +25,7 @@ from peerwatch.operators import review as R
 from peerwatch.operators import sparse as S
 from peerwatch.plans import detectors as J
 from peerwatch.plans import history as H
-from peerwatch.plans import inputs
+from peerwatch.plans import inputs, peer_store
 from peerwatch.plans import prepare as P
 from peerwatch.presets import DEFAULT_PERIOD, DENSE_DEFAULT, SPARSE_DEFAULT, Period
 from peerwatch.session import work_root
@@ -503,6 +504,14 @@ def multi_month_review(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.months(spark, state)
 
 
+def growing_peer_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score all but the last week of the period, add that week to the stored peers, and return every cell as scored then."""
+    grid = written(M.dense_zone_hour_grid(inputs.review_trips(spark, base_dir), DEFAULT_PERIOD, DENSE_DEFAULT.fare_per_mile_minimum_distance), "grid")
+    root, last_week = f"{work_root(spark)}/peerwatch/peer-stores/{uuid.uuid4().hex}", DEFAULT_PERIOD.end - dt.timedelta(days=7)
+    peer_store.add_cells(spark, root, grid.where(F.col("service_date") < last_week))
+    return peer_store.read_scores(spark, peer_store.add_cells(spark, root, grid.where(F.col("service_date") >= last_week)))
+
+
 def monthly_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bring the April file into a history of March, and show what each table gained and lost."""
     root, files, lookup = _new_history(spark), _month_files(base_dir), table_path(base_dir, "taxi_zones")

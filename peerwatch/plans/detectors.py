@@ -73,10 +73,10 @@ def run_dense(
     cells = spark.read.parquet(cells_path)
     paths = {
         "zone_hour_metrics": sinks.write_table(grid, f"{run_dir}/zone_hour_metrics"),
-        "zone_hour_scored_metrics": sinks.write_table(D.scored_cells(cells), f"{run_dir}/zone_hour_scored_metrics"),
-        "payment_distribution_metrics": sinks.write_table(D.payment_shares(cells), f"{run_dir}/payment_distribution_metrics"),
+        "zone_hour_scored_metrics": sinks.write_searchable(D.scored_cells(cells), f"{run_dir}/zone_hour_scored_metrics", V.CELL),
+        "payment_distribution_metrics": sinks.write_searchable(D.payment_shares(cells), f"{run_dir}/payment_distribution_metrics", V.CELL),
         "payment_method_shifts": sinks.write_table(D.payment_shifts(cells), f"{run_dir}/payment_method_shifts"),
-        "anomaly_alerts": sinks.write_table(A.dense_alerts(cells, profile), f"{run_dir}/anomaly_alerts"),
+        "anomaly_alerts": sinks.write_searchable(A.dense_alerts(cells, profile), f"{run_dir}/anomaly_alerts", V.CELL, ("alert_id",)),
     }
     alerts = spark.read.parquet(paths["anomaly_alerts"])
     queue = A.dense_review_queue(alerts)
