@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from peerwatch.plans import catalog
+from peerwatch.sources.tables import with_source_row_number
 
 
 def plan_text(df) -> str:
@@ -22,3 +23,15 @@ def test_review_queries_read_only_needed_columns(spark, data_root):
     assert "ReadSchema" in text
     schema = text[text.index("ReadSchema"):].split("\n")[0]
     assert "review_notes" not in schema and "disposition" not in schema
+
+
+def test_numbering_rows_does_not_gather_a_file_in_one_task(spark, scratch):
+    spark.range(1000).repartition(2).write.parquet(f"{scratch}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        numbered = with_source_row_number(spark.read.parquet(f"{scratch}/rows"))
+        assert "SortMergeJoin" not in plan_text(numbered)
+        assert sorted(r.source_row_number for r in numbered.collect()) == list(range(1, 1001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
