@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from peerwatch.operators.contracts import ContractError
 from peerwatch.plans.prepare import PrepareInputs, run_preparation
+from peerwatch.plans.rerun import rows_fingerprint
 from peerwatch.presets import RAW_COLUMNS
+from peerwatch.session import work_root
+from peerwatch.sources import storage
 from peerwatch.sources.tables import read_trips
 
 
@@ -62,3 +65,19 @@ def test_reordered_columns_and_duplicate_lookup_keys_stop_the_job(spark, data_ro
     z.unionByName(z.where(F.col("LocationID") == 1)).write.parquet(doubled)
     with pytest.raises(ContractError, match="lookup"):
         run_preparation(spark, PrepareInputs(inputs.trips_path, doubled))
+
+
+def test_fingerprint_tells_tables_apart_by_rows_and_their_number_but_not_by_order(spark):
+    def of(*rows):
+        return rows_fingerprint(spark.createDataFrame(list(rows), "a string, b double, c string"))
+
+    x, y = ("x", 0.0, None), ("y", float("nan"), "z")
+    assert of(x, y, y) == of(y, x, y) == of(("x", -0.0, None), y, y)
+    assert len({of(x, y, y), of(x, x, y), of(x, y), of((None, 0.0, "x"), y, y), of(), of(x, x, y, y)}) == 6
+
+
+def test_preparation_keeps_no_intermediate_tables(spark, data_root, scratch):
+    staged = f"{work_root(spark)}/peerwatch/staged"
+    before = set(storage.list_names(spark, staged))
+    run_preparation(spark, _copy_inputs(spark, data_root, scratch))
+    assert set(storage.list_names(spark, staged)) == before
