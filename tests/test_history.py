@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from peerwatch.operators import dense
 from peerwatch.operators.contracts import ContractError
 from peerwatch.plans import catalog
 from peerwatch.plans import history as H
@@ -73,3 +74,15 @@ def test_large_files_are_hashed_in_pieces(spark, scratch, monkeypatch):
             out.write(data)
     found = {r.file_path.rsplit("/", 1)[1]: (r.byte_size, r.sha256) for r in fingerprints.file_fingerprints(spark, {"d": scratch}).collect()}
     assert found == {n: (len(d), hashlib.sha256(d).hexdigest()) for n, d in contents.items()}
+
+
+def test_cells_are_scored_from_the_grid_of_the_history(spark, data_root, scratch, monkeypatch):
+    def second_grid(*args, **kwargs):
+        raise AssertionError("the trips are summed up again")
+
+    monkeypatch.setattr(dense, "dense_zone_hour_grid", second_grid)
+    base = f"{data_root}/sf0.001"
+    files = [H.Delivery(f"{base}/trip_records.parquet", dt.date(2025, 3, 1))]
+    state = H.bring_up_to_date(spark, f"{scratch}/history", files, f"{base}/taxi_zones.parquet", DEFAULT_PERIOD)
+    cells, grid = H.read_history(spark, state, "cells"), H.read_history(spark, state, "zone_hour_metrics")
+    assert 0 < cells.count() <= grid.count()
