@@ -14,7 +14,7 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from string import punctuation
 
@@ -34,8 +34,8 @@ END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
 _FOOT = "<QQQQQ8s"
 _MARK = b"TOKENSEF"
-#: A worker keeps the ids of so many distinct words at most.
-KEPT_WORDS = 380_000
+#: A worker keeps the ids of at most twice so many distinct words.
+KEPT_WORDS = 200_000
 
 #: A space before a character that is not white space always begins a token of byte-level BPE, so what lies
 #: between such places can be encoded by itself, and once for all its occurrences.
@@ -52,6 +52,29 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class _KnownWords(dict):
+    """Ids by word. When there are too many, those not asked for again since the last time go."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.find, self.older = find, {}
+
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        return self.find(word) if ids is None else self.keep(word, ids)
+
+
+def _is_letters(text: str) -> bool:
+    return text.isalpha() and (text.isascii() or _LATIN.fullmatch(text) is not None)
+
+
 class WordEncoder:
     """The ids of whole texts from a byte-level BPE file of the tokenizers library, each distinct word encoded once.
 
@@ -67,9 +90,7 @@ class WordEncoder:
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or r"(?!)")
-        self.kept: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
+        self.kept = _KnownWords(self._find)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -80,48 +101,40 @@ class WordEncoder:
         written = text.encode().decode("latin-1").translate(self.letters)
         return array(self.code, [t.id for t in self.model.tokenize(written)]).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        """Keep the ids of words that a space precedes. Letters with punctuation behind them are two pieces; all else the library splits."""
-        other = []
-        for word in words:
-            stem = word.rstrip(punctuation)
-            if not stem.isalpha() or not (stem.isascii() or _LATIN.fullmatch(stem)):
-                other.append(word)
-                continue
-            ids = self.stems.get(stem)
-            if ids is None:
-                ids = self.stems[stem] = self._tokens(" " + stem)
-            end = word[len(stem) :]
-            if end:
-                # Ends of words are few; they are kept with a mark that no word has.
-                tail = self.stems.get(" " + end)
-                if tail is None:
-                    tail = self.stems[" " + end] = self._tokens(end)
-                ids += tail
-            self.kept[word] = ids
-        self.kept.update(zip(other, self._encode([" " + w for w in other])))
+    def _find(self, word: str) -> bytes:
+        """The ids of a word that a space precedes.
+
+        No word begins with white space, so ends of words are kept with a space before them, and letters that begin a line with its break.
+        """
+        if word[0] == " ":
+            return self.kept.keep(word, self._tokens(word[1:]))
+        if word[0] == "\n":
+            return self.kept.keep(word, self._tokens("\n") + self._tokens(word[1:]))
+        if _is_letters(word):
+            return self.kept.keep(word, self._tokens(" " + word))
+        # Letters with punctuation behind them are two pieces, and a single line break is one; all else the library splits.
+        lines = word.split("\n")
+        stems = [line.rstrip(punctuation) for line in lines]
+        if not all(map(_is_letters, stems)):
+            return self.kept.keep(word, self._encode([" " + word])[0])
+        ids = b""
+        for i, (line, stem) in enumerate(zip(lines, stems)):
+            ids += self.kept["\n" + stem if i else stem]
+            if len(stem) < len(line):
+                ids += self.kept[" " + line[len(stem) :]]
+        # Two words around a line break seldom meet again.
+        return ids if len(lines) > 1 else self.kept.keep(word, ids)
 
     def _split(self, text: str) -> list[str]:
         if "  " in text or text.endswith(" ") or any(f"{c} " in text or f" {c}" in text for c in set(_SPACES.findall(text))):
             return _BREAK.split(text)
         return text.split(" ")
 
-    def _known(self, words: set[str]) -> None:
-        """Make sure that all words are kept. When there are too many, those not seen for longest go."""
-        missing = words.difference(self.kept)
-        if len(self.kept) + len(missing) > KEPT_WORDS:
-            self.before, self.kept, self.stems = self.kept, {}, {}
-            missing = words
-        again = missing & self.before.keys()
-        self.kept.update((w, self.before[w]) for w in again)
-        self._learn(missing - again)
-
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of the type that `code` names."""
         # A text with a special token is encoded by the library as a whole.
         split = [[t] if self.added.search(t) else self._split(t) for t in texts]
         firsts = self._encode([words[0] for words in split])
-        self._known(set().union(*(words[1:] for words in split)))
         get = self.kept.__getitem__
         return [first + b"".join(map(get, words[1:])) for first, words in zip(firsts, split)]
 
