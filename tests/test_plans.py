@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from peerwatch.plans import catalog
+from peerwatch.operators.metrics import dense_zone_hour_grid
+from peerwatch.plans import catalog, inputs
+from peerwatch.presets import TRIP_CONTRACT
 from peerwatch.sources.tables import with_source_row_number
 
 
@@ -35,3 +38,14 @@ def test_numbering_rows_does_not_gather_a_file_in_one_task(spark, scratch):
         assert sorted(r.source_row_number for r in numbered.collect()) == list(range(1, 1001))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_detectors_add_up_trips_without_their_ids(spark, scratch):
+    moment = F.lit("2025-03-03 10:00:00")
+    trip = [(moment if "datetime" in f.name else F.lit(1)).cast(f.dataType).alias(f.name) for f in TRIP_CONTRACT]
+    spark.range(1).select(*trip).write.parquet(f"{scratch}/trip_records.parquet")
+    zone = "LocationID long, Borough string, Zone string, service_zone string"
+    spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], zone).write.parquet(f"{scratch}/taxi_zones.parquet")
+    trips = inputs.review_trips(spark, scratch)
+    assert not {"record_id", "source_row_number"} & set(trips.columns)
+    assert dense_zone_hour_grid(trips).agg(F.sum("trip_count")).first()[0] == 1
