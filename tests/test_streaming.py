@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from peerwatch.operators import quality as Q
 from peerwatch.plans import inputs
-from peerwatch.presets import RAW_COLUMNS
+from peerwatch.presets import RAW_COLUMNS, TRIP_CONTRACT
 from peerwatch.streaming import alerts as SA
 from peerwatch.streaming import validation as SV
 
@@ -75,3 +79,17 @@ def test_files_in_reverse_order_get_the_row_numbers_of_the_batch_job(spark, data
     assert SV.streamed_silver(spark, layout).count() == accepted
     copies = SV.streamed_quarantine(spark, layout).where(F.col("source_row_number") > last)
     assert copies.count() == copies.where("exact_duplicate").count() == spark.read.parquet(f"{landing}/part=1").count()
+
+
+def test_streamed_tables_are_written_as_compactly_as_those_of_jobs(spark, scratch):
+    """Two equal trips, made up for the test: one is accepted, its copy is rejected, and both tables are compressed with ZSTD."""
+    start = dt.datetime(2025, 3, 3, 8)
+    trip = (1, start, start + dt.timedelta(minutes=9), 1, 2.5, 1, "N", 1, 1, 1, 12.0, 0.0, 0.5, 2.0, 0.0, 1.0, 15.5, 0.0, 0.0, 0.0)
+    spark.createDataFrame([trip, trip], TRIP_CONTRACT).coalesce(1).write.parquet(f"{scratch}/landing")
+    zones = spark.createDataFrame([(1, "Queens", "Astoria", "Boro Zone")], "LocationID long, Borough string, Zone string, service_zone string")
+    layout = SV.StreamLayout(f"{scratch}/stream")
+    assert SV.run_validation_stream(spark, f"{scratch}/landing", zones, layout)
+    assert SV.streamed_silver(spark, layout).count() == SV.streamed_quarantine(spark, layout).where("exact_duplicate").count() == 1
+    for name in ("silver", "quarantine"):
+        files = list(Path(layout.output(name)).rglob("*.parquet"))
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files if pq.ParquetFile(f).metadata.num_rows} == {"ZSTD"}
